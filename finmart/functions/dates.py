@@ -10,23 +10,19 @@ from pyspark.sql import functions as F
 from finmart.rules import DEFAULT_CALENDAR, MONTH_NAMES, Calendar
 
 _DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})"
-_ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 
 
 def parse_ledger_date(c: Column) -> Column:
     """Parse typed entry dates into ``timestamp_ntz``.
 
     Accepted, after trimming: ``yyyy-MM-dd`` or ``dd/MM/yyyy``, optionally followed by
-    ``' HH:mm:ss'``. Day-first text is never read month-first. Anything else -- day serials,
-    junk, impossible dates such as 31/02 -- gives null.
+    ``' HH:mm:ss'``. Day-first text is rewritten to ISO order first, so it is never read
+    month-first. The shape is checked exactly; impossible dates such as 31/02 fail the
+    cast. Anything else -- day serials, junk -- gives null.
     """
-    s = F.trim(c)
-    iso = F.regexp_replace(s, _DAY_FIRST, "$3-$2-$1")
-    full = F.when(F.length(iso) == 10, F.concat(iso, F.lit(" 00:00:00"))).otherwise(iso)
-    part = lambda pos, n: F.substring(full, pos, n).cast("int")
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                                  F.substring(full, 18, 2).cast("decimal(8,6)"))
-    return F.when(full.rlike(_ISO_TIMESTAMP), ts)
+    iso = F.regexp_replace(F.trim(c), _DAY_FIRST, "$3-$2-$1")
+    return F.when(iso.rlike(_ISO_SHAPE), iso.try_cast("timestamp_ntz"))
 
 
 def month_name(month: Column) -> Column:
@@ -43,11 +39,11 @@ def calendar_key(d: Column, calendar: Calendar = DEFAULT_CALENDAR) -> Column:
     """Calendar dimension key of a date, null when the calendar does not hold the date.
 
     The calendar is every day of a closed span, so membership is a range test rather than a
-    join; ``finmart.plans.calendar.calendar_dimension`` materialises the same rows.
+    join; ``finmart.plans.warehouse.calendar_dimension`` materialises the same rows.
     """
     day = d.cast("date")
-    inside = (day >= F.lit(calendar.start)) & (day <= F.lit(calendar.end))
-    return F.when(inside, date_key(day))
+    inside = day.between(F.lit(calendar.start), F.lit(calendar.end))
+    return F.when(inside, F.date_format(day, "yyyyMMdd").cast("int"))
 
 
 def month_start(d: Column) -> Column:

@@ -86,15 +86,19 @@ def strip_accents(c: Column, null_as_empty: bool = True) -> Column:
 
     Precomposed letters map through one ``translate`` table generated from ``unicodedata``;
     the few compatibility characters that expand to several letters (ligatures such as ``ﬁ``,
-    fractions such as ``½``) are replaced only in strings that contain one; stray combining
-    marks are deleted. Outside the blocks in ``_ACCENT_BLOCKS`` characters pass unchanged.
+    fractions such as ``½``) go through one constant map, character by character, and only in
+    strings that contain one; stray combining marks are deleted. The expression stays small
+    enough for whole-stage codegen. Outside the blocks in ``_ACCENT_BLOCKS`` characters pass unchanged.
     """
     matching, replace, multi_class, multi, combining_class = _accent_tables()
     src = F.coalesce(c, F.lit("")) if null_as_empty else c
     out = F.translate(src, matching, replace)
-    expanded = out
+    pairs = []
     for ch, base in multi:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(base))
+        pairs.extend([F.lit(ch), F.lit(base)])
+    expansions = F.create_map(*pairs)
+    expanded = F.array_join(F.transform(F.split(out, ""),
+                                        lambda ch: F.coalesce(expansions[ch], ch)), "")
     out = F.when(out.rlike(multi_class), expanded).otherwise(out)
     return F.regexp_replace(out, combining_class, "")
 

@@ -127,8 +127,9 @@ def trace(rows: DataFrame, dims: LedgerDimensions,
          .withColumn("nome_mes", month_name(F.col("mes"))))
     c = lookups.lookup(c, dims.chart, [(F.col("conta"), "conta")],
                        [F.col("item"), F.col("detalhe"), F.col("natureza")])
-    c = c.withColumn("valor", F.round(F.col("total_re"), 2).cast(MONEY))
-    day = F.to_date(F.col("data"))
+    c = (c.withColumn("valor", F.round(F.col("total_re"), 2).cast(MONEY))
+         .withColumn("__dia", F.to_date(F.col("data"))))
+    day = F.col("__dia")
     bridge = dims.bridge.side().select(F.col("id_cidade").alias("b_cidade"), "id_regcid",
                                        "id_regional", "vigente_de", "vigente_ate")
     cond = ((F.col("id_cidade") == F.col("b_cidade")) & (day >= F.col("vigente_de"))
@@ -143,7 +144,7 @@ def trace(rows: DataFrame, dims: LedgerDimensions,
     for k in LEDGER_FACT_KEYS:
         loadable = loadable & F.col(k).isNotNull()
     missing = F.concat_ws(",", *[F.when(F.col(k).isNull(), F.lit(k)) for k in LEDGER_FACT_KEYS])
-    return c.withColumn("loadable", loadable).withColumn("missing", missing)
+    return c.withColumn("loadable", loadable).withColumn("missing", missing).drop("__dia")
 
 
 def ledger_trace(t: Tables, rules: LedgerRules = DEFAULT_RULES, rows: DataFrame | None = None,
