@@ -84,11 +84,11 @@ def collapse_whitespace(c: Column, null_as_empty: bool = True) -> Column:
 def strip_accents(c: Column, null_as_empty: bool = True) -> Column:
     """NFKD decomposition with combining marks removed, computed natively.
 
-    Precomposed letters map through one ``translate`` table generated from ``unicodedata``;
-    the few compatibility characters that expand to several letters (ligatures such as ``ﬁ``,
-    fractions such as ``½``) go through one constant map, character by character, and only in
-    strings that contain one; stray combining marks are deleted. The expression stays small
-    enough for whole-stage codegen. Outside the blocks in ``_ACCENT_BLOCKS`` characters pass unchanged.
+    Precomposed letters map through one ``translate`` table generated from ``unicodedata``.
+    Text that is still not ASCII afterwards -- rare in practice -- also has the few
+    compatibility characters with several letters expanded (ligatures such as ``ﬁ``,
+    fractions such as ``½``) through a small constant map, and its combining marks deleted.
+    Outside the blocks in ``_ACCENT_BLOCKS`` characters other than marks pass unchanged.
     """
     matching, replace, multi_class, multi, combining_class = _accent_tables()
     src = F.coalesce(c, F.lit("")) if null_as_empty else c
@@ -97,10 +97,10 @@ def strip_accents(c: Column, null_as_empty: bool = True) -> Column:
     for ch, base in multi:
         pairs.extend([F.lit(ch), F.lit(base)])
     expansions = F.create_map(*pairs)
-    expanded = F.array_join(F.transform(F.split(out, ""),
-                                        lambda ch: F.coalesce(expansions[ch], ch)), "")
-    out = F.when(out.rlike(multi_class), expanded).otherwise(out)
-    return F.regexp_replace(out, combining_class, "")
+    expanded = F.when(out.rlike(multi_class), F.array_join(F.transform(
+        F.split(out, ""), lambda ch: F.coalesce(expansions[ch], ch)), "")).otherwise(out)
+    slow = F.regexp_replace(expanded, combining_class, "")
+    return F.when(out.rlike(r"[^\x00-\x7F]"), slow).otherwise(out)
 
 
 def city_key(c: Column) -> Column:

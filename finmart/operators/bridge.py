@@ -31,6 +31,18 @@ def overlapping_versions(bridge: DataFrame) -> DataFrame:
     return a.join(b, cond, "inner").select("id_cidade", "id_regcid", "other_id")
 
 
+def overlap_count(bridge: DataFrame) -> DataFrame:
+    """One row (lookup='bridge_overlap', rows, repeated): versions that start before an
+    earlier version of the same city has ended. Sorting each city's versions by start and
+    keeping the running maximum end finds every overlap without pairing versions."""
+    w = (Window.partitionBy("id_cidade").orderBy("vigente_de", "id_regcid")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    flagged = bridge.select((F.col("vigente_de") < F.max(_end()).over(w)).alias("over"))
+    return flagged.agg(F.lit("bridge_overlap").alias("lookup"),
+                       F.count(F.lit(1)).cast("long").alias("rows"),
+                       F.count_if(F.coalesce(F.col("over"), F.lit(False))).alias("repeated"))
+
+
 def history_check(bridge: DataFrame, cities: DataFrame) -> DataFrame:
     """Findings (problem, id_cidade, id_regcid, other_id); empty means the history is valid."""
     long = F.lit(None).cast("long")

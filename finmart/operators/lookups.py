@@ -40,35 +40,43 @@ class Dimension:
         return self.frame
 
 
-def dimension_stats(dims: list[Dimension]) -> DataFrame:
-    """(lookup, rows, repeated): row count and number of repeated non-null key values."""
-    parts = []
+def dimension_stats(dims: list[Dimension], extra: DataFrame | None = None) -> DataFrame:
+    """(lookup, rows, repeated): row count and number of repeated non-null key values.
+
+    All dimensions are stacked on a text form of their key and counted in one aggregation,
+    so checking any number of dimensions costs one job. ``extra`` may add rows of the same
+    shape (other checks to run in the same job)."""
+    stacked = None
     for d in dims:
         nonnull = F.lit(True)
         for k in d.keys:
             nonnull = nonnull & F.col(k).isNotNull()
-        per_key = (d.frame.groupBy(*d.keys)
-                   .agg(F.count(F.lit(1)).alias("n"), F.first(nonnull).alias("nonnull")))
-        parts.append(per_key.agg(F.lit(d.name).alias("lookup"),
-                                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-                                 F.count_if((F.col("n") > 1) & F.col("nonnull"))
-                                 .alias("repeated")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def validate(dims: list[Dimension], refuse_repeats: bool = True) -> list[Dimension]:
-    """Check all dimensions in one job; set their row counts; refuse repeated keys."""
+        part = d.frame.select(F.lit(d.name).alias("lookup"),
+                              F.concat_ws("\u0001", *[F.col(k).cast("string") for k in d.keys])
+                              .alias("key"), nonnull.alias("nonnull"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    per_key = stacked.groupBy("lookup", "key", "nonnull").agg(F.count(F.lit(1)).alias("n"))
+    out = per_key.groupBy("lookup").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count_if((F.col("n") > 1) & F.col("nonnull")).alias("repeated"))
+    return out if extra is None else out.unionByName(extra)
+
+
+def validate(dims: list[Dimension], refuse_repeats: bool = True,
+             extra: DataFrame | None = None) -> list[Dimension]:
+    """Check all dimensions in one job; set their row counts; refuse repeated keys.
+
+    ``extra`` adds (lookup, rows, repeated) rows from other checks to the same job; a
+    non-zero ``repeated`` there refuses too."""
     if not dims:
         return dims
-    stats = {r["lookup"]: (r["rows"], r["repeated"]) for r in dimension_stats(dims).collect()}
+    stats = {r["lookup"]: (r["rows"], r["repeated"])
+             for r in dimension_stats(dims, extra).collect()}
     bad = [(name, rep) for name, (_, rep) in stats.items() if rep]
     if bad and refuse_repeats:
         raise GateError(f"dimension keys repeat (lookup, repeated keys): {sorted(bad)}", bad)
     for d in dims:
-        d.rows = stats[d.name][0]
+        d.rows = stats.get(d.name, (0, 0))[0]
     return dims
 
 

@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart import session as fs
-from finmart.errors import GateError
 from finmart.functions import (calendar_key, city_key, collapse_whitespace, dimension_key,
                                month_name, parse_ledger_date, strip_float_suffix, value_alias)
 from finmart.operators import lookups
-from finmart.operators.bridge import overlapping_versions
+from finmart.operators.bridge import overlap_count
 from finmart.rules import ACCOUNT_DIMENSIONS, LedgerRules
 from finmart.schemas import LEDGER_FACT_COLUMNS, LEDGER_FACT_KEYS, MONEY, SOURCES
 from finmart.sources import sinks
-from finmart.sources.tables import Tables
+from finmart.sources.tables import Tables, spread
 
 DEFAULT_RULES = LedgerRules()
 TEXT_COLUMNS = tuple(f.name for f in SOURCES["lancamentos"].fields
@@ -100,12 +99,8 @@ def ledger_dimensions(t: Tables, refuse_repeats: bool = True) -> LedgerDimension
     accounts = {d: lookups.Dimension(d, account_member_frame(t.dim_contabil, d),
                                      ("member_key",))
                 for d, _ in ACCOUNT_DIMENSIONS}
-    lookups.validate(dims + list(accounts.values()), refuse_repeats)
-    if refuse_repeats:
-        overlaps = overlapping_versions(bridge).limit(5).collect()
-        if overlaps:
-            raise GateError(f"bridge versions overlap: {[tuple(r) for r in overlaps]}",
-                            overlaps)
+    lookups.validate(dims + list(accounts.values()), refuse_repeats,
+                     extra=overlap_count(bridge))
     bridge_dim = dims[2]
     return LedgerDimensions(dims[0], dims[1], bridge_dim, accounts)
 
@@ -115,7 +110,7 @@ def trace(rows: DataFrame, dims: LedgerDimensions,
     """Every ledger row with the columns of every stage, plus ``excluded`` and ``loadable``.
 
     ``rows`` has the lancamentos schema (a table, a stream batch or a subset)."""
-    c = consolidate(rows).withColumnRenamed("data", "data_texto")
+    c = consolidate(spread(rows)).withColumnRenamed("data", "data_texto")
     c = (c.withColumn("conta", collapse_whitespace(F.col("conta")))
          .withColumn("cidade", value_alias(city_key(F.col("cidade_apos_rateio")),
                                            rules.city_aliases))

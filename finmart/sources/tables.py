@@ -44,3 +44,14 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+
+    A large table already arrives in many splits and passes through untouched; a table held
+    in a few large row groups would otherwise run its per-row text work on a few cores."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
