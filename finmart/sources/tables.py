@@ -33,18 +33,26 @@ def read_schema_only(spark: SparkSession, source_dir: str, name: str):
 class Tables:
     """Lazy accessor for the tables of one source folder: ``Tables(spark, dir).docreceber``."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("spark", "source_dir", "overrides"):
             raise AttributeError(name)
-        return read_table(self.spark, self.source_dir, name)
+        return self.get(name)
 
     def get(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.source_dir, name)
 
+    def replacing(self, name: str, df: DataFrame) -> "Tables":
+        """The same folder with one table replaced by ``df`` (a stream batch, a subset)."""
+        return Tables(self.spark, self.source_dir, {**self.overrides, name: df})
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
