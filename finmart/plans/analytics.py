@@ -81,13 +81,20 @@ def month_range(fact: DataFrame) -> tuple[_dt.date | None, _dt.date | None]:
 def gap_filled_series(fact: DataFrame) -> tuple[DataFrame, _dt.date | None]:
     """Every (line, month) of the fact's month range with its total, 0 when no rows.
 
-    Each line gets its own month sequence from a generator, so no cross join is needed."""
-    lo, hi = month_range(fact)
-    totals = monthly_totals(fact)
+    The monthly totals are aggregated once and checkpointed (they are lines x months, a
+    small table), so the forecast's several uses of the series and the month range never
+    recompute the ledger. Each line gets its own month sequence from a generator, so no
+    cross join is needed."""
+    from finmart.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(fact.sparkSession)
+    totals = monthly_totals(fact).checkpoint()
+    r = totals.agg(F.min("mes").alias("lo"), F.max("mes").alias("hi")).first()
+    lo, hi = r["lo"], r["hi"]
     if lo is None:
         return totals.limit(0), None
     months = F.explode(F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 MONTH")))
-    grid = fact.select("id_item").distinct().select("id_item", months.alias("mes"))
+    grid = totals.select("id_item").distinct().select("id_item", months.alias("mes"))
     series = (grid.join(totals, ["id_item", "mes"], "left")
               .withColumn("total", F.coalesce(F.col("total"), F.lit(0).cast(MONEY_SUM))))
     return series, lo
