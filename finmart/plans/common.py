@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from finmart import session as fs
 from finmart.operators.lookups import Dimension
@@ -49,7 +48,7 @@ def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list
                          fact_path: str | None = None,
                          quarantine_path: str | None = None) -> LoadResult:
     """Split prepared rows into loaded (all ``keys`` non-null) and quarantined, and replace
-    exactly the periods of this batch in both tables.
+    exactly the periods of this batch in both tables; returns both sets of rows.
 
     ``prepared`` carries the fact ``columns`` plus ``period_col``, the batch period each row
     came from (a day or a month start). The fact is partitioned by ``fact_partitions``
@@ -61,7 +60,6 @@ def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list
     ok = all_not_null(keys)
     staged = prepared.withColumn("__ok", ok).persist()
     try:
-        periods = [r[0] for r in staged.select(period_col).distinct().collect()]
         quarantined = staged.where(~F.col("__ok")).select(
             *columns, F.date_format(period_col, "yyyy-MM-dd").alias("periodo"))
         n_q = sinks.write_counted(quarantined, quarantine_path, "overwrite", ["periodo"],
@@ -75,13 +73,7 @@ def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list
                                   fact_partitions, dynamic=True)
     finally:
         staged.unpersist()
-    fact_schema = prepared.select(*columns).schema
-    extra = [(c, T.IntegerType()) for c in fact_partitions if c not in columns]
-    fact_read = sinks.read_back(spark, fact_path, sinks.with_partition_columns(fact_schema, extra))
-    period_keys = sorted({int(p.strftime("%Y%m%d")) for p in periods if p is not None})
-    loaded_back = fact_read.where(F.col("id_tempo").isin(period_keys)).select(*columns)
-    q_read = sinks.read_back(spark, quarantine_path, sinks.with_partition_columns(
-        fact_schema, [("periodo", T.StringType())]))
-    labels = sorted({p.strftime("%Y-%m-%d") for p in periods if p is not None})
-    quarantine_back = q_read.where(F.col("periodo").isin(labels)).select(*columns)
-    return LoadResult(loaded_back, quarantine_back, n_l, n_q)
+    # The returned frames are the batch's rows from the plan itself, not a lazy read of the
+    # shared table, which a later load may rewrite underneath them.
+    return LoadResult(prepared.where(ok).select(*columns), prepared.where(~ok).select(*columns),
+                      n_l, n_q)

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from finmart import session as fs
 from finmart.functions import (calendar_key, city_key, collapse_whitespace, dimension_key,
@@ -110,7 +109,8 @@ def trace(rows: DataFrame, dims: LedgerDimensions,
     """Every ledger row with the columns of every stage, plus ``excluded`` and ``loadable``.
 
     ``rows`` has the lancamentos schema (a table, a stream batch or a subset)."""
-    c = consolidate(spread(rows)).withColumnRenamed("data", "data_texto")
+    rows = spread(rows, by=["data", "conta", "cidade_apos_rateio", "total_re"])
+    c = consolidate(rows).withColumnRenamed("data", "data_texto")
     c = (c.withColumn("conta", collapse_whitespace(F.col("conta")))
          .withColumn("cidade", value_alias(city_key(F.col("cidade_apos_rateio")),
                                            rules.city_aliases))
@@ -206,12 +206,8 @@ def load_ledger(spark: SparkSession, tr: DataFrame, fact_path: str | None = None
             fact_path, partition_by=["ano"])
     finally:
         kept.unpersist()
-    fact_schema = sinks.with_partition_columns(
-        tr.select(*LEDGER_FACT_COLUMNS).schema, [("ano", T.IntegerType())])
-    loaded = sinks.read_back(spark, fact_path, fact_schema).select(*LEDGER_FACT_COLUMNS)
-    quarantine = sinks.read_back(spark, quarantine_path,
-                                 tr.select(*LEDGER_FACT_COLUMNS, "missing").schema)
-    return LedgerLoad(loaded, quarantine, n_l, n_q)
+    # Rows from the plan itself, not a lazy read of the table a later load may rewrite.
+    return LedgerLoad(fact_view(tr), quarantine_view(tr), n_l, n_q)
 
 
 def _round_cents(c: Column) -> Column:
@@ -389,10 +385,9 @@ def ledger_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refused ledger rows with the names of their null keys, written as a table."""
     tr = ledger_trace(Tables(spark, source_dir))
-    path = fs.table_path(spark, "fato_dre_quarentena")
     q = quarantine_view(tr)
-    sinks.write_counted(q, path)
-    return sinks.read_back(spark, path, q.schema)
+    sinks.write_counted(q, fs.table_path(spark, "fato_dre_quarentena"))
+    return q
 
 
 def ledger_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ join silently, and Catalyst still prunes columns and pushes filters into the sca
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finmart.schemas import SOURCES
 
@@ -54,12 +55,16 @@ class Tables:
         return Tables(self.spark, self.source_dir, {**self.overrides, name: df})
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
+def spread(df: DataFrame, min_partitions: int | None = None,
+           by: list[str] | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
 
     A large table already arrives in many splits and passes through untouched; a table held
-    in a few large row groups would otherwise run its per-row text work on a few cores."""
+    in a few large row groups would otherwise run its per-row text work on a few cores.
+    Rows are hash-partitioned on ``by`` (columns the plan reads anyway, so column pruning
+    still applies), which is deterministic under task retries and needs no sort."""
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming:
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    cols = by or df.columns
+    return df.repartition(target, *[F.col(c) for c in cols])
