@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from finmart.operators.lookups import Dimension
 from finmart.sources import sinks
 from finmart.sources.tables import Tables
 
+log = logging.getLogger("finmart.load")
+
 
 def region_crm_dimension(t: Tables) -> Dimension:
     """dim_regionais by CRM region id."""
@@ -73,6 +76,8 @@ def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list
                                   fact_partitions, dynamic=True)
     finally:
         staged.unpersist()
+    log.info("%s: %d rows loaded; %s: %d rows quarantined", fact_table, n_l,
+             quarantine_table, n_q)
     # The returned frames are the batch's rows from the plan itself, not a lazy read of the
     # shared table, which a later load may rewrite underneath them.
     return LoadResult(prepared.where(ok).select(*columns), prepared.where(~ok).select(*columns),

@@ -16,6 +16,7 @@ are quarantined with the reason instead of being loaded.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ from finmart.sources import sinks
 from finmart.sources.tables import Tables, spread
 
 DEFAULT_RULES = LedgerRules()
+log = logging.getLogger("finmart.load")
 TEXT_COLUMNS = tuple(f.name for f in SOURCES["lancamentos"].fields
                      if f.dataType.typeName() == "string")
 
@@ -206,6 +208,7 @@ def load_ledger(spark: SparkSession, tr: DataFrame, fact_path: str | None = None
             fact_path, partition_by=["ano"])
     finally:
         kept.unpersist()
+    log.info("fato_dre: %d rows loaded; fato_dre_quarentena: %d rows quarantined", n_l, n_q)
     # Rows from the plan itself, not a lazy read of the table a later load may rewrite.
     return LedgerLoad(fact_view(tr), quarantine_view(tr), n_l, n_q)
 
