@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart import session as fs
-from finmart.functions import (calendar_key, city_key, collapse_whitespace, dimension_key,
+from finmart.functions import (city_key, collapse_whitespace, dimension_key,
                                month_name, parse_ledger_date, strip_float_suffix, value_alias)
 from finmart.operators import lookups
 from finmart.operators.bridge import overlap_count
@@ -31,6 +31,7 @@ from finmart.rules import ACCOUNT_DIMENSIONS, LedgerRules
 from finmart.schemas import LEDGER_FACT_COLUMNS, LEDGER_FACT_KEYS, MONEY, SOURCES
 from finmart.sources import sinks
 from finmart.sources.tables import Tables, spread
+from finmart.plans.calendar import calendar_dimension
 
 DEFAULT_RULES = LedgerRules()
 log = logging.getLogger("finmart.load")
@@ -80,9 +81,11 @@ class LedgerDimensions:
     chart: lookups.Dimension
     bridge: lookups.Dimension
     accounts: dict[str, lookups.Dimension]
+    calendar: lookups.Dimension
 
 
-def ledger_dimensions(t: Tables, refuse_repeats: bool = True) -> LedgerDimensions:
+def ledger_dimensions(t: Tables, refuse_repeats: bool = True,
+                      rules: LedgerRules = DEFAULT_RULES) -> LedgerDimensions:
     """Build and validate every ledger lookup in one job.
 
     Refuses when a normalised city name, a bridge version (city, start), a current bridge
@@ -100,10 +103,13 @@ def ledger_dimensions(t: Tables, refuse_repeats: bool = True) -> LedgerDimension
     accounts = {d: lookups.Dimension(d, account_member_frame(t.dim_contabil, d),
                                      ("member_key",))
                 for d, _ in ACCOUNT_DIMENSIONS}
-    lookups.validate(dims + list(accounts.values()), refuse_repeats,
+    calendar = lookups.Dimension(
+        "calendar", calendar_dimension(t.spark, rules.calendar.start, rules.calendar.end)
+        .select("data", "id_tempo"), ("data",))
+    lookups.validate(dims + list(accounts.values()) + [calendar], refuse_repeats,
                      extra=overlap_count(bridge))
     bridge_dim = dims[2]
-    return LedgerDimensions(dims[0], dims[1], bridge_dim, accounts)
+    return LedgerDimensions(dims[0], dims[1], bridge_dim, accounts, calendar)
 
 
 def trace(rows: DataFrame, dims: LedgerDimensions,
@@ -136,7 +142,9 @@ def trace(rows: DataFrame, dims: LedgerDimensions,
         c = c.withColumn(f"k_{dim_name}", dimension_key(F.col(dim_name)))
         c = lookups.lookup(c, dims.accounts[dim_name], [(F.col(f"k_{dim_name}"), "member_key")],
                            [F.col("id_membro").alias(key_col)])
-    c = c.withColumn("id_tempo", calendar_key(day, rules.calendar))
+    calendar = dims.calendar.side().select(F.col("data").alias("cal_data"),
+                                           F.col("id_tempo"))
+    c = c.join(calendar, day == F.col("cal_data"), "left").drop("cal_data")
     loadable = F.lit(True)
     for k in LEDGER_FACT_KEYS:
         loadable = loadable & F.col(k).isNotNull()

@@ -7,34 +7,21 @@ aggregation over the fact joined to small, validated dimensions.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finmart import session as fs
-from finmart.functions import date_key, key_month, key_year, month_name
+from finmart.functions import key_month, key_year
 from finmart.operators import lookups
 from finmart.plans import ledger
-from finmart.rules import COST_NATURES, DEFAULT_CALENDAR, REVENUE_NATURES
+from finmart.rules import COST_NATURES, REVENUE_NATURES
 from finmart.schemas import LEDGER_FACT_COLUMNS, MONEY_SUM
 from finmart.sources import sinks
 from finmart.sources.tables import Tables
 
 
-def calendar_dimension(spark: SparkSession, start: _dt.date = DEFAULT_CALENDAR.start,
-                       end: _dt.date = DEFAULT_CALENDAR.end) -> DataFrame:
-    """dim_tempo rows for every day from ``start`` to ``end``: id_tempo, data, ano, mes,
-    nome_mes, dia."""
-    days = (end - start).days + 1
-    d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return spark.range(days).select(date_key(d).alias("id_tempo"), d.alias("data"),
-                                    F.year(d).alias("ano"), F.month(d).alias("mes"),
-                                    month_name(F.month(d)).alias("nome_mes"),
-                                    F.dayofmonth(d).alias("dia"))
-
-
 def _member_names(t: Tables, dimension: str, id_col: str, name_col: str) -> lookups.Dimension:
     frame = (t.dim_contabil.where(F.col("dimensao") == dimension)
              .select(F.col("id_membro").alias(id_col), F.col("nome").alias(name_col)))
