@@ -43,6 +43,12 @@ class LoadResult:
     quarantine: DataFrame
     rows_loaded: int
     rows_quarantined: int
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached rows behind ``loaded`` and ``quarantine``."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list[str],
@@ -61,24 +67,23 @@ def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list
     fact_path = fact_path or fs.table_path(spark, fact_table)
     quarantine_path = quarantine_path or fs.table_path(spark, quarantine_table)
     ok = all_not_null(keys)
+    # Persisted once: both writes and the returned rows read it. The returned frames keep
+    # it cached; callers done with them call ``LoadResult.release()``.
     staged = prepared.withColumn("__ok", ok).persist()
-    try:
-        quarantined = staged.where(~F.col("__ok")).select(
-            *columns, F.date_format(period_col, "yyyy-MM-dd").alias("periodo"))
-        n_q = sinks.write_counted(quarantined, quarantine_path, "overwrite", ["periodo"],
-                                  dynamic=True)
-        loaded = staged.where(F.col("__ok")).select(*columns)
-        derived = {
-            "ano": F.floor(F.col("id_tempo") / 10000).cast("int"),
-        }
-        part_cols = [derived[c].alias(c) for c in fact_partitions if c in derived]
-        n_l = sinks.write_counted(loaded.select(*columns, *part_cols), fact_path, "overwrite",
-                                  fact_partitions, dynamic=True)
-    finally:
-        staged.unpersist()
+    quarantined = staged.where(~F.col("__ok")).select(
+        *columns, F.date_format(period_col, "yyyy-MM-dd").alias("periodo"))
+    n_q = sinks.write_counted(quarantined, quarantine_path, "overwrite", ["periodo"],
+                              dynamic=True)
+    loaded = staged.where(F.col("__ok")).select(*columns)
+    derived = {
+        "ano": F.floor(F.col("id_tempo") / 10000).cast("int"),
+    }
+    part_cols = [derived[c].alias(c) for c in fact_partitions if c in derived]
+    n_l = sinks.write_counted(loaded.select(*columns, *part_cols), fact_path, "overwrite",
+                              fact_partitions, dynamic=True)
     log.info("%s: %d rows loaded; %s: %d rows quarantined", fact_table, n_l,
              quarantine_table, n_q)
-    # The returned frames are the batch's rows from the plan itself, not a lazy read of the
-    # shared table, which a later load may rewrite underneath them.
-    return LoadResult(prepared.where(ok).select(*columns), prepared.where(~ok).select(*columns),
-                      n_l, n_q)
+    # The returned frames are the batch's rows (cached), not a lazy read of the shared
+    # table, which a later load may rewrite underneath them.
+    return LoadResult(staged.where(F.col("__ok")).select(*columns),
+                      staged.where(~F.col("__ok")).select(*columns), n_l, n_q, staged)

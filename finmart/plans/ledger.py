@@ -196,6 +196,12 @@ class LedgerLoad:
     quarantine: DataFrame
     rows_loaded: int
     rows_quarantined: int
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached rows behind ``loaded`` and ``quarantine``."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def load_ledger(spark: SparkSession, tr: DataFrame, fact_path: str | None = None,
@@ -205,20 +211,20 @@ def load_ledger(spark: SparkSession, tr: DataFrame, fact_path: str | None = None
     The kept rows are persisted once, so both writes share one pass over the input."""
     fact_path = fact_path or fs.table_path(spark, "fato_dre")
     quarantine_path = quarantine_path or fs.table_path(spark, "fato_dre_quarentena")
+    # Persisted once: both writes and the returned rows read it (callers done with the
+    # result call ``LedgerLoad.release()``).
     kept = (tr.where(~F.col("excluded"))
             .select(*LEDGER_FACT_COLUMNS, "loadable", "missing").persist())
-    try:
-        n_q = sinks.write_counted(kept.where(~F.col("loadable")).select(
-            *LEDGER_FACT_COLUMNS, "missing"), quarantine_path)
-        n_l = sinks.write_counted(
-            kept.where(F.col("loadable")).select(
-                *LEDGER_FACT_COLUMNS, F.floor(F.col("id_tempo") / 10000).cast("int").alias("ano")),
-            fact_path, partition_by=["ano"])
-    finally:
-        kept.unpersist()
+    n_q = sinks.write_counted(kept.where(~F.col("loadable")).select(
+        *LEDGER_FACT_COLUMNS, "missing"), quarantine_path)
+    n_l = sinks.write_counted(
+        kept.where(F.col("loadable")).select(
+            *LEDGER_FACT_COLUMNS, F.floor(F.col("id_tempo") / 10000).cast("int").alias("ano")),
+        fact_path, partition_by=["ano"])
     log.info("fato_dre: %d rows loaded; fato_dre_quarentena: %d rows quarantined", n_l, n_q)
-    # Rows from the plan itself, not a lazy read of the table a later load may rewrite.
-    return LedgerLoad(fact_view(tr), quarantine_view(tr), n_l, n_q)
+    return LedgerLoad(kept.where(F.col("loadable")).select(*LEDGER_FACT_COLUMNS),
+                      kept.where(~F.col("loadable")).select(*LEDGER_FACT_COLUMNS, "missing"),
+                      n_l, n_q, kept)
 
 
 def _round_cents(c: Column) -> Column:

@@ -68,8 +68,9 @@ def region_revenue_cost(fact: DataFrame, t: Tables) -> DataFrame:
 def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Overwrite a published view table; returns the view's rows (from the plan, so a
     later refresh of the table cannot pull files from under the caller)."""
-    sinks.write_counted(df, fs.table_path(spark, name))
-    return df
+    cached = df.persist()
+    sinks.write_counted(cached, fs.table_path(spark, name))
+    return cached
 
 
 def year_partitioned_append(spark: SparkSession, fact: DataFrame, target: str) -> int:

@@ -58,7 +58,7 @@ def run_snapshot_stream(spark: SparkSession, t: Tables, landing_dir: str, fact_p
     """Process every landed package file; touched snapshot days are rebuilt and replaced."""
     def recompute(tables: Tables) -> None:
         customers.load_customers(spark, tables, None, fact_path=fact_path,
-                                 quarantine_path=quarantine_path)
+                                 quarantine_path=quarantine_path).release()
 
     handler = period_batch_writer(spark, t, "pacotesdiarios", F.col("dataposicao"),
                                   recompute, staging_path)
@@ -72,7 +72,7 @@ def run_bill_stream(spark: SparkSession, t: Tables, landing_dir: str, fact_path:
     """Process every landed receivables file; touched billing months are rebuilt."""
     def recompute(tables: Tables) -> None:
         revenue.load_revenue(spark, tables, None, fact_path=fact_path,
-                             quarantine_path=quarantine_path)
+                             quarantine_path=quarantine_path).release()
 
     handler = period_batch_writer(spark, t, "docreceber",
                                   month_start(F.col("d_datafaturamento")), recompute,
