@@ -10,22 +10,34 @@ from pyspark.sql import functions as F
 
 from finmart import session as fs
 from finmart.operators.lookups import Dimension
+from finmart.operators.shaping import resolve_alias
+from finmart.rules import (CITY_CRM_ALIASES, CITY_KEY_ALIASES, REGION_CRM_ALIASES,
+                           REGION_KEY_ALIASES)
 from finmart.sources import sinks
 from finmart.sources.tables import Tables
 
 log = logging.getLogger("finmart.load")
 
 
+def _crm_dimension(t: Tables, table: str, name: str, key_aliases, crm_aliases,
+                   key: str, crm: str) -> Dimension:
+    df = t.raw(table)
+    pk = resolve_alias(df.columns, list(key_aliases), table)
+    fk = resolve_alias(df.columns, list(crm_aliases), table)
+    frame = df.select(F.col(pk).cast("long").alias(key), F.col(fk).cast("long").alias(crm))
+    return Dimension(name, frame, (crm,))
+
+
 def region_crm_dimension(t: Tables) -> Dimension:
-    """dim_regionais by CRM region id."""
-    return Dimension("region_crm", t.dim_regionais.select("id_regional", "id_regional_imanager"),
-                     ("id_regional_imanager",))
+    """dim_regionais by CRM region id (column names resolved among accepted spellings)."""
+    return _crm_dimension(t, "dim_regionais", "region_crm", REGION_KEY_ALIASES,
+                          REGION_CRM_ALIASES, "id_regional", "id_regional_imanager")
 
 
 def city_crm_dimension(t: Tables) -> Dimension:
-    """dim_cidades by CRM city id."""
-    return Dimension("city_crm", t.dim_cidades.select("id_cidade", "id_cidade_imanager"),
-                     ("id_cidade_imanager",))
+    """dim_cidades by CRM city id (column names resolved among accepted spellings)."""
+    return _crm_dimension(t, "dim_cidades", "city_crm", CITY_KEY_ALIASES, CITY_CRM_ALIASES,
+                          "id_cidade", "id_cidade_imanager")
 
 
 def all_not_null(cols) -> Column:

@@ -80,6 +80,14 @@ COST_NATURES: tuple[str, ...] = ("CUSTO", "DESPESA")
 # Ledger text columns that are keys and never converted to numbers.
 LEDGER_KEY_TEXT_COLUMNS: tuple[str, ...] = ("conta", "cidade_apos_rateio")
 
+# Column names accepted for the warehouse dimensions' keys, first match wins.
+REGION_KEY_ALIASES: tuple[str, ...] = ("id_regional", "id")
+REGION_CRM_ALIASES: tuple[str, ...] = ("id_regional_imanager", "id_regional_imanage",
+                                       "id_regional_imananger")
+CITY_KEY_ALIASES: tuple[str, ...] = ("id_cidade", "id")
+CITY_CRM_ALIASES: tuple[str, ...] = ("id_cidade_imanager", "id_cidade_imanage",
+                                     "id_cidade_imananger")
+
 # JDBC load batch size.
 JDBC_BATCH_SIZE = 5000
 

@@ -41,7 +41,7 @@ class Tables:
         self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "source_dir", "overrides"):
+        if name.startswith("_") or name in ("spark", "source_dir", "overrides", "raw"):
             raise AttributeError(name)
         return self.get(name)
 
@@ -50,6 +50,13 @@ class Tables:
             return self.overrides[name]
         return read_table(self.spark, self.source_dir, name)
 
+    def raw(self, name: str) -> DataFrame:
+        """A table with the column names and types its files carry (no declared schema),
+        for tables whose column names vary between installations."""
+        if name in self.overrides:
+            return self.overrides[name]
+        return self.spark.read.parquet(table_location(self.source_dir, name))
+
     def replacing(self, name: str, df: DataFrame) -> "Tables":
         """The same folder with one table replaced by ``df`` (a stream batch, a subset)."""
         return Tables(self.spark, self.source_dir, {**self.overrides, name: df})

@@ -177,3 +177,19 @@ def test_null_counts_and_top_groups(spark):
         "x": (3, 2), "y": (3, 1)}
     ranked = top_groups(df, ["y"], n=1).collect()
     assert [(r.y, r.registros, r.posicao) for r in ranked] == [("a", 2, 1)]
+
+
+def test_crm_id_spellings_are_resolved(spark, sf001):
+    from finmart.plans import revenue
+    from finmart.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    window = revenue.month_window(revenue.parse_day("2024-03-15"))
+    want = sorted(map(tuple, revenue.revenue_prepare_fact(t, window).collect()), key=str)
+    alt = t.replacing("dim_regionais", t.raw("dim_regionais").withColumnRenamed(
+        "id_regional_imanager", "id_regional_imananger"))
+    got = sorted(map(tuple, revenue.revenue_prepare_fact(alt, window).collect()), key=str)
+    assert got == want
+    bad = t.replacing("dim_regionais", t.raw("dim_regionais").drop("id_regional_imanager"))
+    with pytest.raises(GateError):
+        revenue.revenue_prepare_fact(bad, window)
