@@ -84,15 +84,17 @@ def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list
     staged = prepared.withColumn("__ok", ok).persist()
     quarantined = staged.where(~F.col("__ok")).select(
         *columns, F.date_format(period_col, "yyyy-MM-dd").alias("periodo"))
-    n_q = sinks.write_counted(quarantined, quarantine_path, "overwrite", ["periodo"],
-                              dynamic=True)
+    # Facts here are aggregates, small per period: one writer per period keeps one file per
+    # partition instead of one per task and period.
+    n_q = sinks.write_counted(quarantined.repartition("periodo"), quarantine_path, "overwrite",
+                              ["periodo"], dynamic=True)
     loaded = staged.where(F.col("__ok")).select(*columns)
     derived = {
         "ano": F.floor(F.col("id_tempo") / 10000).cast("int"),
     }
     part_cols = [derived[c].alias(c) for c in fact_partitions if c in derived]
-    n_l = sinks.write_counted(loaded.select(*columns, *part_cols), fact_path, "overwrite",
-                              fact_partitions, dynamic=True)
+    n_l = sinks.write_counted(loaded.select(*columns, *part_cols).repartition(*fact_partitions),
+                              fact_path, "overwrite", fact_partitions, dynamic=True)
     log.info("%s: %d rows loaded; %s: %d rows quarantined", fact_table, n_l,
              quarantine_table, n_q)
     # The returned frames are the batch's rows (cached), not a lazy read of the shared
