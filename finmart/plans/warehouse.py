@@ -7,6 +7,8 @@ aggregation over the fact joined to small, validated dimensions.
 
 from __future__ import annotations
 
+import logging
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from finmart.schemas import LEDGER_FACT_COLUMNS, MONEY_SUM
 from finmart.sources import sinks
 from finmart.sources.tables import Tables
 
+log = logging.getLogger("finmart.load")
+
 
 def _member_names(t: Tables, dimension: str, id_col: str, name_col: str) -> lookups.Dimension:
     frame = (t.dim_contabil.where(F.col("dimensao") == dimension)
@@ -115,7 +119,8 @@ def year_partitioned_load_job(spark: SparkSession, source_dir: str) -> DataFrame
     t = Tables(spark, source_dir)
     fact = _fact(t)
     target = fs.fresh_path(spark, "fato_dre_por_ano")
-    year_partitioned_append(spark, fact, target)
+    written = year_partitioned_append(spark, fact, target)
+    log.info("%s: %d rows appended", target, written)
     schema = T.StructType(list(fact.schema.fields) + [T.StructField("ano", T.IntegerType())])
     return sinks.read_back(spark, target, schema)
 
