@@ -40,6 +40,7 @@ JOBS = {
     "customer_name_clean": customers.customer_name_clean_job,
     "status_label_audit": customers.status_label_audit_job,
     "snapshot_day_coverage": customers.snapshot_day_coverage_job,
+    "customer_churn_by_region": customers.customer_churn_by_region_job,
     # ledger
     "ledger_consolidate": ledger.ledger_consolidate_job,
     "ledger_clean": ledger.ledger_clean_job,

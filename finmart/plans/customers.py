@@ -26,7 +26,7 @@ from finmart.operators.quality import outside_domain
 from finmart.plans.common import (LoadResult, city_crm_dimension, load_with_quarantine,
                                   region_crm_dimension)
 from finmart.plans.revenue import unmatched_top_keys
-from finmart.rules import STATUS_COLUMNS, TAX_TYPES, CustomerRules
+from finmart.rules import ACTIVE_STATUS_COLUMNS, STATUS_COLUMNS, TAX_TYPES, CustomerRules
 from finmart.schemas import CUSTOMER_FACT_COLUMNS, CUSTOMER_FACT_KEYS, MONEY_SUM
 from finmart.sources.tables import Tables
 
@@ -313,6 +313,91 @@ def snapshot_day_coverage(t: Tables) -> DataFrame:
         F.coalesce(F.col("rows"), F.lit(0)).__eq__(0).alias("missing"))
 
 
+def _status_key(c):
+    """Status label compared without case or repeated/edge spaces."""
+    return F.upper(F.trim(F.regexp_replace(c, r"\s+", " ")))
+
+
+def contract_regions(t: Tables, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """Every contract with its CRM region and whether it is a house account or test city (the
+    same joins and exclusions as the customer base, at contract level)."""
+    contracts = t.contratos.select(F.col("id").alias("id_contrato"),
+                                   F.col("cidade").alias("ctr_cidade"), "codigodocliente")
+    cities = t.cidade.select(F.col("codigodacidade").alias("cid_codigo"),
+                             F.col("nomedacidade").alias("cidade"), "codigo_regional")
+    regions = t.regional.select(F.col("codigo").alias("reg_codigo"),
+                                F.col("id").alias("id_regional_imanager"),
+                                F.col("descricao").alias("regional"))
+    customers = t.clientes.select(F.col("cidade").alias("cli_cidade"),
+                                  F.col("codigocliente").alias("cli_codigo"), "nome")
+    j = (contracts
+         .join(cities, F.col("ctr_cidade") == F.col("cid_codigo"), "left")
+         .join(regions, F.col("reg_codigo") == F.col("codigo_regional"), "left")
+         .join(customers, (F.col("cli_cidade") == F.col("ctr_cidade"))
+               & (F.col("cli_codigo") == F.col("codigodocliente")), "left"))
+    excluded = (contains_any_ci(F.col("nome"), rules.excluded_name_patterns)
+                | contains_any_ci(F.col("cidade"), rules.excluded_city_patterns))
+    return j.select("id_contrato", "id_regional_imanager", "regional",
+                    excluded.alias("excluded"))
+
+
+def churn_by_region(t: Tables, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """Contracts that go from an active status to Cancelado between consecutive snapshot days,
+    per day and CRM region, with the contracts active the day before and the churn rate.
+
+    A contract is active on a day when any of its packages shows an active status, and
+    cancelled when one shows Cancelado and none is active (labels compared without case or
+    extra spaces). Consecutive days are consecutive days present in the snapshots, so a
+    missing day is bridged. Contracts absent from the CRM count under a null region; rows
+    without a contract id or day are left out.
+
+    Plan: packages collapse to one state per contract and day (partial aggregation); a window
+    over each contract's days (a contract has one row per day, so no group grows with the
+    data) reads the next state; the next snapshot day comes from a broadcast table of the
+    snapshot days (one row per calendar day in the span). Contract regions join on the
+    contract id, reusing the window's partitioning, and the per-region counts pre-aggregate
+    before the last small shuffle.
+    """
+    active_keys = [label.upper() for label, col in rules.status_columns
+                   if col in ACTIVE_STATUS_COLUMNS]
+    cancelled_keys = [label.upper() for label, col in rules.status_columns
+                      if col == "cancelado"]
+    key = _status_key(F.col("descricaosituacaocontrato"))
+    state = (t.pacotesdiarios
+             .where(F.col("idcontrato").isNotNull() & F.col("dataposicao").isNotNull())
+             .select("idcontrato", "dataposicao",
+                     F.coalesce(key.isin(*active_keys), F.lit(False)).alias("act"),
+                     F.coalesce(key.isin(*cancelled_keys), F.lit(False)).alias("can"))
+             .groupBy("idcontrato", "dataposicao")
+             .agg(F.max("act").alias("active"), F.max("can").alias("cancelled")))
+    days = (t.pacotesdiarios.where(F.col("dataposicao").isNotNull())
+            .select("dataposicao").distinct()
+            .withColumn("next_day", F.lead("dataposicao").over(Window.orderBy("dataposicao"))))
+    w = Window.partitionBy("idcontrato").orderBy("dataposicao")
+    steps = (state
+             .withColumn("lead_day", F.lead("dataposicao").over(w))
+             .withColumn("lead_active", F.lead("active").over(w))
+             .withColumn("lead_cancelled", F.lead("cancelled").over(w))
+             .where(F.col("active"))
+             .join(F.broadcast(days), "dataposicao")
+             .where(F.col("next_day").isNotNull())
+             .withColumn("churned", (F.col("lead_day") == F.col("next_day"))
+                         & F.col("lead_cancelled") & ~F.col("lead_active")))
+    regions = contract_regions(t, rules)
+    j = steps.join(regions, F.col("idcontrato") == F.col("id_contrato"), "left")
+    kept = j.where(~F.coalesce(F.col("excluded"), F.lit(False)))
+    per_contract = (kept.groupBy(F.col("next_day").alias("dataposicao"),
+                                 F.col("dataposicao").alias("dia_anterior"),
+                                 "id_regional_imanager", "regional", "idcontrato")
+                    .agg(F.max("churned").alias("churned")))
+    out = (per_contract.groupBy("dataposicao", "dia_anterior", "id_regional_imanager",
+                                "regional")
+           .agg(F.count(F.lit(1)).alias("ativos_dia_anterior"),
+                F.count(F.when(F.col("churned"), 1)).alias("cancelados")))
+    return out.withColumn("taxa_cancelamento",
+                          F.round(F.col("cancelados") / F.col("ativos_dia_anterior"), 6))
+
+
 # ---- jobs: (spark, source_dir) entry points with their standard parameters ----
 
 SNAPSHOT_DAY = "2025-01-15"
@@ -427,3 +512,8 @@ def status_label_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def snapshot_day_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_day_coverage(Tables(spark, source_dir))
+
+
+def customer_churn_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts cancelled after being active the snapshot day before, per day and region."""
+    return churn_by_region(Tables(spark, source_dir))
