@@ -21,10 +21,14 @@ CLOSED = r"[.!?:;…。！？؟।][\"'”’»)\]]*$"
 MARKS = r"[#*$%&|<>=~^_]{2,}|!{2,}|\?{2,}"
 #: A separator between menu entries.
 SEPARATOR = r"\s[|»›>•·/]\s"
+#: Signs without which a line has neither.
+SUSPECT = r"[#*$%&|<>=~^_!?»›•·/]"
 #: Notices that sites repeat on every page.
 NOTICES = ("cookie", "javascript", "all rights reserved", "terms of use", "terms of service",
            "privacy policy", "copyright ©", "sign in", "log in", "subscribe to our newsletter",
            "lorem ipsum")
+#: Longest array that Spark can hold.
+MAX_LENGTH = 2**31 - 1
 #: Letters up to which a line may be a notice, and up to which it may be a mere fragment.
 NOTICE_CHARS, FRAGMENT_CHARS = 200, 50
 
@@ -37,7 +41,7 @@ def _line_ok(line: Column) -> Column:
     notice = (F.char_length(line) <= NOTICE_CHARS) & F.lower(line).rlike("|".join(NOTICES))
     end = F.substring(F.rtrim(line, F.lit(WHITE)), -3, 3)
     fragment = (F.char_length(line) <= FRAGMENT_CHARS) & ~end.rlike(CLOSED)
-    suspect = line.rlike(f"{MARKS}|{SEPARATOR}")
+    suspect = line.rlike(SUSPECT)
     return ~((suspect & (marked | menu)) | notice | fragment)
 
 
@@ -58,20 +62,21 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated
     body = F.coalesce(F.col(text), F.lit(""))
     has_word = lambda line: F.length(F.translate(line, WHITE, "")) > 0
     step = docs.withColumns({
-        "_word": F.array_remove(F.split(body, WHITE_RUN), ""),
+        "_word": F.transform(F.array_remove(F.split(body, WHITE_RUN), ""), lambda w: F.xxhash64(w)),
         "_line": F.filter(F.split(body, "\n"), has_word)})
-    step = step.withColumn("_window", F.when(F.size("_word") >= 3, F.slice(F.transform(
-        "_word", lambda w, i: F.xxhash64(w, F.get("_word", i + 1), F.get("_word", i + 2))), 1, F.size("_word") - 2)))
+    step = step.withColumn("_window", F.when(F.size("_word") >= 3, F.transform(
+        F.sequence(F.lit(0), F.size("_word") - 3),
+        lambda i: F.xxhash64(F.get("_word", i), F.get("_word", i + 1), F.get("_word", i + 2)))))
     # windows sorted by content stand beside their repeats
     step = step.withColumn("_sorted", F.when(
         F.size(F.array_distinct("_window")) < F.size("_window"),
         F.sort_array(F.transform("_window", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    same = lambda x, i, by: F.coalesce(F.get("_sorted", i + by)["h"] == x["h"], F.lit(False))
-    step = step.withColumn("_place", F.sort_array(F.transform(
-        F.filter("_sorted", lambda x, i: same(x, i, 1) | (F.when(i > 0, same(x, i, -1)).otherwise(False))),
-        lambda x: x["i"])))
-    covered = F.transform("_place", lambda p, i: F.least(
-        F.lit(3), F.coalesce(F.get("_place", i + 1) - p, F.lit(3))))
+    shifted = lambda column: F.slice(column, 2, MAX_LENGTH)
+    step = step.withColumn("_twice", F.filter(
+        F.arrays_zip(F.col("_sorted").alias("a"), shifted("_sorted").alias("b")), lambda x: x["a"]["h"] == x["b"]["h"]))
+    step = step.withColumn("_place", F.sort_array(F.array_distinct(F.concat(
+        F.transform("_twice", lambda x: x["a"]["i"]), F.transform("_twice", lambda x: x["b"]["i"])))))
+    covered = F.zip_with("_place", shifted("_place"), lambda p, q: F.least(F.lit(3), F.coalesce(q - p, F.lit(3))))
     total = lambda items: F.aggregate(items, F.lit(0).cast("long"), lambda a, b: a + b)
     lost = F.transform("_line", lambda line: F.when(_line_ok(line), 0).otherwise(_chars_without(line, WHITE)))
     step = step.withColumns({
@@ -85,7 +90,7 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     step = step.withColumn("kept", ~F.col("base_failed") & (
         100 * F.col("lost_chars") <= max_lost_percent * F.col("word_chars")))
-    return step.drop("_word", "_line", "_window", "_sorted", "_place")
+    return step.drop("_word", "_line", "_window", "_sorted", "_twice", "_place")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
