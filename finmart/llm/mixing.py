@@ -120,9 +120,16 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     return fit_rates(settle(domain_posteriors(docs, labelled, list(targets))), share / share.sum())
 
 
-def copies(rate, key):
-    """How often to repeat a row: its rate rounded up or down by a hash of ``key``."""
-    return F.floor(rate + F.pmod(F.xxhash64(key), F.lit(1 << 20)) / float(1 << 20)).cast("int")
+def resample(docs: DataFrame, rated: DataFrame) -> DataFrame:
+    """Repeat every document as often as its ``rate`` says, with the columns it came with.
+
+    A rate between whole numbers is rounded up or down by a hash of the id, so expected totals
+    are met and a rerun chooses the same documents.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    times = rated.select("doc_id", F.floor(F.col("rate") + draw).cast("int").alias("_times")).dropDuplicates(["doc_id"])
+    return docs.join(times.where("_times > 0"), "doc_id").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
