@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.llm.scratch import settle
-from finmart.llm.text import chain, flat, slices, words
+from finmart.llm.text import chain, flat, pack, slices, unpack, words
 
 #: Tokens of a block, and n-grams that one task adds up.
 BLOCK_TOKENS = 1_500_000
@@ -31,16 +31,6 @@ END = np.uint64(0x5851F42D4C957F2D)
 _ONE = np.uint64(1)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Integers as planes of equal-valued bytes, which compress well when sorted or small."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
-
-
-def unpack(data: bytes, dtype) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
-
-
 BLOCK = "block long, docs binary, learn binary, n_tokens binary, vocabulary binary, codes binary"
 
 

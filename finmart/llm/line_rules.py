@@ -28,7 +28,7 @@ NOTICES = ("cookie", "javascript", "all rights reserved", "terms of use", "terms
            "privacy policy", "copyright ©", "sign in", "log in", "subscribe to our newsletter",
            "lorem ipsum")
 #: Longest array that Spark can hold.
-MAX_LENGTH = 2**31 - 1
+MAX_LENGTH = 2**31 - 16
 #: Letters up to which a line may be a notice, and up to which it may be a mere fragment.
 NOTICE_CHARS, FRAGMENT_CHARS = 200, 50
 

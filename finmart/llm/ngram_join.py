@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from finmart.llm.components import connected_components
 from finmart.llm.scratch import settle
-from finmart.llm.text import Words, chain, flat, mix, slices, words
+from finmart.llm.text import Words, chain, flat, mix, pack, slices, unpack, words
 
 #: Signatures that one task sorts.
 OWNED_SIGNATURES = 1_500_000
@@ -57,7 +57,7 @@ class Bands:
 
     def of(self, size: int) -> int:
         while self.first[-1] <= size:
-            self.first.append(self.first[-1] * 100 // self.percent + 1)
+            self.first.append(self.first[-1] * 10_000 // self.percent**2 + 1)
         return int(np.searchsorted(self.first, size, "right")) - 1
 
     @lru_cache(None)
@@ -68,7 +68,7 @@ class Bands:
         """
         plans, band = [], self.of(size)
         for b in (band, band + 1):
-            self.of(self.first[band + 1] * 100 // self.percent + 1)
+            self.of(self.first[b])
             largest = self.first[b + 1] - 1
             if b == band or size * 100 // self.percent >= self.first[b]:
                 differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
@@ -77,8 +77,12 @@ class Bands:
         return plans
 
 
-def signatures(keys: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.ndarray, ...]:
-    """Signature, set number, band, group and spare groups for all sets of a slice."""
+def signatures(keys: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all sets of a slice, and whose they are.
+
+    An entry is a set in one of its bands: a row of set number, band and spare groups. Every
+    signature has the number of its entry and of its element group.
+    """
     plans = [[(i, *p) for p in bands.plan(int(n))] if n else [] for i, n in enumerate(np.diff(bounds))]
     which, band, groups, spare = np.array([p for own in plans for p in own], np.int64).reshape(-1, 4).T
     size = np.diff(bounds)[which]
@@ -94,8 +98,7 @@ def signatures(keys: np.ndarray, bounds: np.ndarray, bands: Bands) -> tuple[np.n
     group = np.arange(len(owner)) - np.repeat(np.cumsum(groups) - groups, groups)
     place = (band[owner] << 32 | group).astype(np.uint64)
     pairs = [chain(place * np.uint64(3) + np.uint64(j), chain(parts[:, j], parts[:, (j + 1) % 3])) for j in range(3)]
-    rows = lambda x: np.tile(x, 3)
-    return np.concatenate(pairs), rows(which[owner]), rows(band[owner]), rows(group), rows(spare[owner])
+    return np.concatenate(pairs), np.tile(owner, 3), np.tile(group, 3), np.column_stack([which, band, spare])
 
 
 def _signed(numbers: np.ndarray) -> np.ndarray:
@@ -132,44 +135,84 @@ def shared_signatures(docs: DataFrame, n: int, percent: int, n_shingles: int) ->
         for batch in slices(batches):
             keys, bounds = shingles(words(*flat(batch.column("text"))), n)
             sets = set_keys(keys, bounds)
-            signature, which, *rest = signatures(keys, bounds, bands)
+            signature, entry, group, entries = signatures(keys, bounds, bands)
             owner = (signature % np.uint64(owners)).astype(np.int64)
-            order = np.argsort(owner, kind="stable")
+            order = np.lexsort((entry, owner))
             cut = np.searchsorted(owner[order], np.arange(owners + 1))
-            columns = [signature.view(np.int64), sets[which], *(x.astype(np.int32) for x in rest)]
             for i in np.flatnonzero(np.diff(cut)):
                 own = order[cut[i]:cut[i + 1]]
-                yield pa.RecordBatch.from_pydict({"owner": [int(i)]} | {
-                    name: pa.array([c[own].tobytes()], pa.binary())
-                    for name, c in zip(("signature", "set", "band", "part", "spare"), columns, strict=True)})
+                used, place = np.unique(entry[own], return_inverse=True)
+                which, band, spare = entries[used].T
+                columns = {"signature": signature[own].view(np.int64), "entry": place.astype(np.int32), "part": group[own].astype(np.int32),
+                           "set": sets[which], "band": band.astype(np.int32), "spare": spare.astype(np.int32)}
+                yield pa.RecordBatch.from_pydict({"owner": [int(i)]} | {k: [pack(v)] for k, v in columns.items()})
 
     def match(parts: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
-        signature, sets = join("signature", np.int64), join("set", np.int64)
+        rows = {name: [unpack(x, kind) for x in parts.column(name).to_pylist()] for name, kind in (
+            ("signature", np.int64), ("entry", np.int32), ("part", np.int32), ("set", np.int64), ("band", np.int32), ("spare", np.int32))}
+        of_entry = lambda name: np.concatenate([x[e] for x, e in zip(rows[name], rows["entry"], strict=True)])
+        signature, sets = np.concatenate(rows["signature"]), of_entry("set")
         order = np.lexsort((sets, signature))
         same = signature[order][1:] == signature[order][:-1]
         order = order[np.append(True, ~same | (sets[order][1:] != sets[order][:-1]))]
         _, group, count = np.unique(signature[order], return_inverse=True, return_counts=True)
         keep = count[group] > 1
         order, group = order[keep], group[keep]
-        return pa.table({"signature": signature[order], "set": sets[order]} | {
-            name: join(name, np.int32)[order] for name in ("band", "part", "spare")} | {"n": count[group]})
+        return pa.table({"signature": signature[order], "set": sets[order], "band": of_entry("band")[order],
+                         "part": np.concatenate(rows["part"])[order], "spare": of_entry("spare")[order], "n": count[group]})
 
-    sent = docs.mapInArrow(send, "owner long, signature binary, set binary, band binary, part binary, spare binary")
+    sent = docs.mapInArrow(send, "owner long, signature binary, entry binary, part binary, set binary, band binary, spare binary")
     return sent.groupBy("owner").applyInArrow(match, "signature long, set long, band int, part int, spare int, n long")
 
 
-def drop_common(shared: DataFrame) -> DataFrame:
-    """Leave out common signatures where a set has enough others.
+def drop_needless(shared: DataFrame) -> DataFrame:
+    """Leave out sets that can have no partner, and common signatures where others suffice.
 
-    Similar sets agree in more groups than are spare. So a set with common signatures in no
-    more groups than that still meets every partner in a rarer one.
+    Similar sets agree in more groups than are spare. So a set that shares signatures in no more
+    groups than that has no partner. And one whose common signatures lie in no more groups than
+    that still meets every partner in a rarer one.
     """
-    common = shared.where(F.col("n") > COMMON_SETS).groupBy("set", "band").agg(F.count_distinct("part").alias("common"))
-    return shared.join(common, ["set", "band"], "left").where(
+    common = F.when(F.col("n") > COMMON_SETS, F.col("part"))
+    groups = shared.groupBy("set", "band").agg(F.count_distinct("part").alias("all"), F.count_distinct(common).alias("common"))
+    return shared.join(groups, ["set", "band"]).where(F.col("all") > F.col("spare")).where(
         (F.col("n") <= COMMON_SETS) | (F.col("common") > F.col("spare"))).select("signature", "set")
 
 
+def with_possible_partner(sets: DataFrame, percent: int, n_elements: int) -> DataFrame:
+    """The sets that have at least ``percent`` of their shingles in common with the others.
+
+    A set with more shingles of its own cannot reach that similarity with any other.
+    """
+    owners = 1 + n_elements // (2 * OWNED_SIGNATURES)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+            column = batch.column("shingles")
+            element = column.flatten().to_numpy().view(np.uint64)
+            entry = np.repeat(np.arange(batch.num_rows), column.value_lengths().to_numpy())
+            owner = (element % np.uint64(owners)).astype(np.int64)
+            order = np.lexsort((entry, owner))
+            cut = np.searchsorted(owner[order], np.arange(owners + 1))
+            for i in np.flatnonzero(np.diff(cut)):
+                own = order[cut[i]:cut[i + 1]]
+                used, count = np.unique(entry[own], return_counts=True)
+                yield pa.RecordBatch.from_pydict({
+                    "owner": [int(i)], "element": [element[own].tobytes()], "count": [pack(count.astype(np.int32))],
+                    "set": [batch.column("set").to_numpy()[used].tobytes()]})
+
+    def match(parts: pa.Table) -> pa.Table:
+        rows = parts.to_pydict()
+        element = np.frombuffer(b"".join(rows["element"]), np.uint64)
+        count = np.concatenate([unpack(x, np.int32) for x in rows["count"]])
+        _, place, often = np.unique(element, return_inverse=True, return_counts=True)
+        shared = np.add.reduceat((often[place] > 1).astype(np.int64), np.cumsum(count) - count)
+        return pa.table({"set": np.frombuffer(b"".join(rows["set"]), np.int64), "shared": shared})
+
+    shared = sets.mapInArrow(send, "owner long, element binary, count binary, set binary").groupBy("owner").applyInArrow(
+        match, "set long, shared long").groupBy("set").agg(F.sum("shared").alias("_shared"))
+    return sets.join(shared, "set").where(100 * F.col("_shared") >= percent * F.size("shingles")).drop("_shared")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose exact Jaccard similarity reaches ``percent``."""
     side = lambda name: sets.select(F.col("set").alias(name), F.col("shingles").alias(f"of_{name}"))
@@ -181,27 +224,44 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of sets, given the sets that share each signature.
 
-    All sets of a signature are compared with its first one. Where that leaves more than one
-    component, they are compared with more and more of the first ones, until a signature's
-    sets are one component or each pair in different ones was compared.
+    Sets that are already connected need no comparison. So each round picks one head for every
+    signature at random and compares only the likeliest pair, by the signatures they share, of
+    any two components that meet there. When a round finds little that is new, the few signatures whose
+    sets still lie in several components are compared in full, head by head.
     """
-    members, links, leaders = settle(members.withColumn("component", F.col("set"))), None, 1
+    members, links, leaders, turn = settle(members.withColumn("component", F.col("set"))), None, 0, 0
+    most = 0
     while True:
-        first = F.row_number().over(Window.partitionBy("signature").orderBy("set"))
-        heads = members.withColumn("_nth", first).where(F.col("_nth") <= leaders).select(
-            "signature", F.col("set").alias("head"), F.col("component").alias("head_component"))
-        pairs = members.join(heads, "signature").where("component != head_component").select(
-            F.least("set", "head").alias("a"), F.greatest("set", "head").alias("b")).distinct()
-        found = similar_pairs(pairs, sets, percent)
-        links = settle(found if links is None else found.union(links))
-        components = settle(connected_components(links))
+        draw = F.struct(F.xxhash64("set", F.lit(turn)).alias("draw"), F.col("set").alias("head"), F.col("component").alias("head_component"))
+        if leaders:
+            nth = F.row_number().over(Window.partitionBy("signature").orderBy(F.xxhash64("set", F.lit(0)), "set"))
+            heads = members.withColumn("_nth", nth).where(F.col("_nth") <= leaders).select("signature", draw.alias("head"))
+        else:
+            heads = members.groupBy("signature").agg(F.min(draw).alias("head"))
+        heads = heads.select("signature", "head.head", "head.head_component")
+        pairs = members.join(heads, "signature").where("component != head_component").groupBy(
+            F.least("set", "head").alias("a"), F.greatest("set", "head").alias("b"),
+            F.least("component", "head_component").alias("_low"), F.greatest("component", "head_component").alias("_high")).count()
+        if not leaders:
+            keys = ["_low", "_high"] if turn else ["b"]
+            pairs = pairs.groupBy(*keys).agg(F.max(F.struct("count", "a", *(["b"] if turn else []))).alias("best")).select(
+                "best.a", "best.b" if turn else "b")
+        found = settle(similar_pairs(pairs.select("a", "b"), sets, percent))
+        n_found = found.count()
+        most = max(most, n_found)
+        if n_found or links is None:
+            links = found if links is None else settle(found.union(links))
+            components = settle(connected_components(links))
         members = members.drop("component").join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
             "component", F.coalesce("component", "set"))
         open_ = members.groupBy("signature").agg(F.count("*").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-        members = settle(members.join(open_.where((F.col("_n") > leaders + 1) & (F.col("_low") != F.col("_high"))).select("signature"), "signature"))
+        left = (F.col("_low") != F.col("_high")) & (F.lit(not leaders) | (F.col("_n") > leaders + 1))
+        members = settle(members.join(open_.where(left).select("signature"), "signature"))
         if members.isEmpty():
             return components
-        leaders *= 8
+        turn += 1
+        if leaders or 20 * n_found <= most:
+            leaders = max(1, leaders * 8)
 
 
 def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -216,7 +276,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     docs = docs.select("doc_id", "text")
     of_doc = settle(shingle_sets(docs, n))
     total = of_doc.agg(F.sum("n_shingles")).first()[0] or 0
-    members = settle(drop_common(settle(shared_signatures(docs, n, percent, total))))
+    members = settle(drop_needless(settle(shared_signatures(docs, n, percent, total))))
     needed = of_doc.join(members.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +287,11 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
                 ["set", "shingles"])
 
     texts = docs.join(needed.select("doc_id"), "doc_id").mapInArrow(extract, "set long, shingles array<long>")
-    components = link_sets(members, settle(texts.dropDuplicates(["set"])), percent)
+    sets, before = settle(texts), None
+    while (left := sets.agg(F.count("*"), F.sum(F.size("shingles"))).first())[0] and (before is None or left[0] < 0.9 * before):
+        sets, before = settle(with_possible_partner(sets, percent, left[1])), left[0]
+    members = members.join(sets.select("set"), "set").select("signature", "set")
+    components = link_sets(members, sets, percent)
     group = of_doc.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
     lowest = group.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("low"))
