@@ -9,6 +9,7 @@ their places up in the plan.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,11 +25,12 @@ from finmart.llm.text import flat, slices, words
 #: Pieces ranked together in one window; longer lists of equal lengths are split.
 RANK_ROWS = 50_000
 #: Words whose ids a task remembers.
-CACHE_WORDS = 200_000
+CACHE_WORDS = 400_000
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that never join white-space separated words.
+    """Token ids of texts, for lower-casing tokenizers that split at white space and punctuation.
 
     Each distinct word of a slice is encoded once; ids of recent words are remembered.
     """
@@ -36,19 +38,22 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use the cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[int, np.ndarray] = {}
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin and end."""
-        found = words(data, offsets, lower=False)
+        raw = data.tobytes()
+        # a comma or full stop after a letter is a token of its own; special tokens depend on case
+        mark = np.flatnonzero((data[1:] == 44) | (data[1:] == 46)) + 1
+        found = words(data, offsets, lower=b"<|" not in raw, cuts=mark[_LETTER[data[mark - 1]]])
         keys, first, place = np.unique(found.key, return_index=True, return_inverse=True)
-        if len(self.known) > CACHE_WORDS:
+        if len(self.known) > CACHE_WORDS or b"<|" in raw:
             self.known.clear()
         known = self.known
         new = [i for i, key in enumerate(keys.tolist()) if key not in known]
         spans = zip(found.start[first[new]].tolist(), found.end[first[new]].tolist(), strict=True)
-        raw = data.tobytes()
         texts = [raw[a:b].decode("utf-8") for a, b in spans]
         for at in range(0, len(new), 20_000):
             coded = self.tokenizer.encode_batch_fast(texts[at:at + 20_000], add_special_tokens=False)
@@ -239,7 +244,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
 
 def sequence_packing_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place every document in a training sequence of 4,096 tokens."""
-    import os
-
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), f"{folder}/word_bpe_49k.json")

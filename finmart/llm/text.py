@@ -70,11 +70,13 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """Find and hash the words of every text."""
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, cuts: np.ndarray | None = None) -> Words:
+    """Find and hash the words of every text; further words begin at the bytes ``cuts``."""
     solid = ~WHITE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.concatenate([[False], solid[:-1]]) if len(data) else solid
     after = np.concatenate([solid[1:], [False]]) if len(data) else solid
     start = np.flatnonzero(solid & (~before | edge[:-1]))
