@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +78,8 @@ def month_window(reference: _dt.date) -> tuple[_dt.date, _dt.date]:
 def parse_day(text: str) -> _dt.date:
     """Validate a ``yyyy-MM-dd`` argument."""
     try:
-        return _dt.datetime.strptime(str(text), "%Y-%m-%d").date()
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", str(text)):
+            raise ValueError("wrong shape")
+        return _dt.date.fromisoformat(str(text))
     except ValueError as exc:
         raise ValueError(f"date must be yyyy-MM-dd, got {text!r}") from exc

@@ -24,12 +24,9 @@ from pyspark.sql import functions as F
 # information separators U+001C..U+001F.
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
-# Code point blocks whose compatibility decompositions are applied natively: Latin-1 and the
-# Latin extensions, Latin Extended Additional, general punctuation, Latin ligatures and the
-# half/full-width forms.
-_ACCENT_BLOCKS: tuple[tuple[int, int], ...] = (
-    (0x00A0, 0x024F), (0x1E00, 0x1EFF), (0x2000, 0x206F), (0xFB00, 0xFB06), (0xFF00, 0xFFEF),
-)
+# All code points beyond ASCII but surrogates and Hangul syllables, which hold no accents.
+_DECOMPOSED: tuple[range, ...] = (
+    range(0x80, 0xAC00), range(0xD7A4, 0xD800), range(0xE000, 0x110000))
 
 
 def _nfkd_base(ch: str) -> str:
@@ -56,8 +53,8 @@ def _ranges_class(code_points: list[int]) -> str:
 def _accent_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...], str]:
     """Tables derived from ``unicodedata`` at import time (the rule, not a transcription)."""
     single_src, single_dst, deleted, multi = [], [], [], []
-    for lo, hi in _ACCENT_BLOCKS:
-        for cp in range(lo, hi + 1):
+    for block in _DECOMPOSED:
+        for cp in block:
             ch = chr(cp)
             base = _nfkd_base(ch)
             if base == ch:
@@ -69,8 +66,7 @@ def _accent_tables() -> tuple[str, str, str, tuple[tuple[str, str], ...], str]:
                 deleted.append(ch)
             else:
                 multi.append((ch, base))
-    combining = [cp for cp in range(0x300, 0x10000)
-                 if not 0xD800 <= cp <= 0xDFFF and unicodedata.combining(chr(cp))]
+    combining = [cp for block in _DECOMPOSED for cp in block if unicodedata.combining(chr(cp))]
     return ("".join(single_src) + "".join(deleted), "".join(single_dst),
             _ranges_class([ord(c) for c, _ in multi]), tuple(multi), _ranges_class(combining))
 
@@ -88,7 +84,7 @@ def strip_accents(c: Column, null_as_empty: bool = True) -> Column:
     Text that is still not ASCII afterwards -- rare in practice -- also has the few
     compatibility characters with several letters expanded (ligatures such as ``ﬁ``,
     fractions such as ``½``) through a small constant map, and its combining marks deleted.
-    Outside the blocks in ``_ACCENT_BLOCKS`` characters other than marks pass unchanged.
+    Hangul syllables stay whole; they hold no accents.
     """
     matching, replace, multi_class, multi, combining_class = _accent_tables()
     src = F.coalesce(c, F.lit("")) if null_as_empty else c
@@ -123,7 +119,7 @@ def clean_text(c: Column) -> Column:
 
 def strip_float_suffix(c: Column) -> Column:
     """Null becomes '' and exactly one trailing '.0' is removed ('v1.0' -> 'v1')."""
-    return F.regexp_replace(F.coalesce(c, F.lit("")), r"\.0$", "")
+    return F.regexp_replace(F.coalesce(c, F.lit("")), r"\.0\z", "")
 
 
 def value_alias(c: Column, mapping: dict[str, str]) -> Column:

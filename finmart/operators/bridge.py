@@ -23,6 +23,7 @@ def overlapping_versions(bridge: DataFrame) -> DataFrame:
     """Pairs of versions of one city whose intervals intersect: (id_cidade, id_regcid,
     other_id) with id_regcid < other_id. Joined on the city, so only versions of the same
     city are compared."""
+    bridge = bridge.where(_end() > F.col("vigente_de"))  # an empty interval meets nothing
     a = bridge.select("id_cidade", "id_regcid", "vigente_de", _end().alias("fim"))
     b = bridge.select(F.col("id_cidade").alias("b_cidade"), F.col("id_regcid").alias("other_id"),
                       F.col("vigente_de").alias("b_de"), _end().alias("b_fim"))
@@ -37,7 +38,8 @@ def overlap_count(bridge: DataFrame) -> DataFrame:
     keeping the running maximum end finds every overlap without pairing versions."""
     w = (Window.partitionBy("id_cidade").orderBy("vigente_de", "id_regcid")
          .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = bridge.select((F.col("vigente_de") < F.max(_end()).over(w)).alias("over"))
+    held = _end() > F.col("vigente_de")  # an empty interval meets nothing
+    flagged = bridge.where(held).select((F.col("vigente_de") < F.max(_end()).over(w)).alias("over"))
     return flagged.agg(F.lit("bridge_overlap").alias("lookup"),
                        F.count(F.lit(1)).cast("long").alias("rows"),
                        F.count_if(F.coalesce(F.col("over"), F.lit(False))).alias("repeated"))

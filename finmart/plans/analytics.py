@@ -121,15 +121,21 @@ def _months_since(m: Column, first: _dt.date) -> Column:
 
 
 def _fit(train: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Least-squares trend per group plus mean residual per calendar month."""
-    y = F.col("total").cast("double")
-    x = F.col("t").cast("double")
-    fit = (train.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.regr_slope(y, x).alias("b"),
-                                  F.regr_intercept(y, x).alias("a"))
-           .where(F.col("n") >= 2))
-    resid = (train.join(fit, by, "inner")
-             .groupBy(*by, F.month("mes").alias("m"))
-             .agg(F.avg(y - F.col("a") - F.col("b") * x).alias("r")))
+    """Least-squares trend per group plus mean residual per calendar month.
+
+    All sums are exact (integers and decimals), so the order in which tasks merge them cannot
+    change a forecast."""
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"),
+            F.sum("total").cast("double").alias("sy")]
+    n, st, sy = F.col("n"), F.col("st"), F.col("sy")
+    slope = (n * F.col("sty") - st * sy) / (n * F.col("stt") - st * st)
+    fit = (train.groupBy(*by).agg(*sums, F.sum(F.col("t") * F.col("t")).alias("stt"),
+                                  F.sum(F.col("total") * F.col("t")).cast("double").alias("sty"))
+           .where(n >= 2).select(*by, "n", slope.alias("b"), "st", "sy")
+           .select(*by, "n", "b", ((sy - F.col("b") * st) / n).alias("a")))
+    monthly = train.groupBy(*by, F.month("mes").alias("m")).agg(*sums)
+    resid = (monthly.join(fit.select(*by, "a", "b"), by, "inner")
+             .select(*by, "m", ((sy - F.col("b") * st) / n - F.col("a")).alias("r")))
     return fit, resid
 
 

@@ -30,7 +30,7 @@ from finmart.operators.bridge import overlap_count
 from finmart.rules import ACCOUNT_DIMENSIONS, LedgerRules
 from finmart.schemas import LEDGER_FACT_COLUMNS, LEDGER_FACT_KEYS, MONEY, SOURCES
 from finmart.sources import sinks
-from finmart.sources.tables import Tables, spread
+from finmart.sources.tables import Tables
 from finmart.plans.calendar import calendar_dimension
 
 DEFAULT_RULES = LedgerRules()
@@ -117,7 +117,6 @@ def trace(rows: DataFrame, dims: LedgerDimensions,
     """Every ledger row with the columns of every stage, plus ``excluded`` and ``loadable``.
 
     ``rows`` has the lancamentos schema (a table, a stream batch or a subset)."""
-    rows = spread(rows, by=["data", "conta", "cidade_apos_rateio", "total_re"])
     c = consolidate(rows).withColumnRenamed("data", "data_texto")
     c = (c.withColumn("conta", collapse_whitespace(F.col("conta")))
          .withColumn("cidade", value_alias(city_key(F.col("cidade_apos_rateio")),
@@ -295,7 +294,8 @@ def date_parse_audit(rows: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> Dat
     c = consolidate(rows)
     day = F.to_date(parse_ledger_date(F.col("data")))
     comp = competencia(F.col("arquivo"))
-    first = F.make_date(F.floor(comp / 100).cast("int"), (comp % 100).cast("int"), F.lit(1))
+    first = F.concat_ws("-", F.floor(comp / 100).cast("string"), F.lpad((comp % 100).cast("string"), 2, "0"),
+                        F.lit("01")).try_cast("date")  # a name may carry an impossible month
     last = F.last_day(first)
     inside = (day >= F.lit(rules.calendar.start)) & (day <= F.lit(rules.calendar.end))
     out = (c.groupBy("arquivo")

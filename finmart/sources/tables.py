@@ -8,9 +8,9 @@ join silently, and Catalyst still prunes columns and pushes filters into the sca
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from finmart.schemas import SOURCES
+from finmart.operators.quality import require_columns
+from finmart.schemas import REQUIRED_COLUMNS, SOURCES
 
 
 def table_location(source_dir: str, name: str) -> str:
@@ -18,12 +18,15 @@ def table_location(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table of a source folder with its declared schema."""
-    reader = spark.read
+    """Read one table of a source folder with its declared schema; refuse when a required
+    column is absent."""
     schema = SOURCES.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_location(source_dir, name))
+    stored = spark.read.parquet(table_location(source_dir, name))
+    if schema is None:
+        return stored
+    # a declared column that the files lack would read as nulls without an error
+    require_columns(stored, REQUIRED_COLUMNS.get(name, ()), name)
+    return spark.read.schema(schema).parquet(table_location(source_dir, name))
 
 
 def read_schema_only(spark: SparkSession, source_dir: str, name: str):
@@ -61,17 +64,3 @@ class Tables:
         """The same folder with one table replaced by ``df`` (a stream batch, a subset)."""
         return Tables(self.spark, self.source_dir, {**self.overrides, name: df})
 
-
-def spread(df: DataFrame, min_partitions: int | None = None,
-           by: list[str] | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks when its scan yields fewer.
-
-    A large table already arrives in many splits and passes through untouched; a table held
-    in a few large row groups would otherwise run its per-row text work on a few cores.
-    Rows are hash-partitioned on ``by`` (columns the plan reads anyway, so column pruning
-    still applies), which is deterministic under task retries and needs no sort."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
-        return df
-    cols = by or df.columns
-    return df.repartition(target, *[F.col(c) for c in cols])

@@ -7,7 +7,7 @@ import pytest
 from finmart.jobs import JOBS
 from finmart.plans.oracles import ORACLE_SQL
 
-from conftest import duckdb_over, normalise_rows
+from table_helpers import duckdb_over, normalise_rows
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
