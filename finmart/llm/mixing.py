@@ -99,7 +99,8 @@ def fit_rates(members: DataFrame, targets: np.ndarray, iterations: int = 25, pul
 
     for _ in range(iterations if total else 0):
         found = members.mapInArrow(sums, "domain int, tokens double").groupBy("domain").sum("tokens").collect()
-        shares = np.array([tokens for _, tokens in sorted(found)]) / total
+        # rounded, so that the order in which tasks are added up does not change a rate
+        shares = np.round(np.array([tokens for _, tokens in sorted(found)]) / total, 12)
         steps.append(shares - targets)
 
     def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
