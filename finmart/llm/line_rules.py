@@ -95,7 +95,9 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    return judge(docs).where("kept").select(*docs.columns)
+    # the row number keeps the filter above the rules; pushed below, it would repeat them many times
+    judged = judge(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(*docs.columns)
 
 
 def quality_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
