@@ -3,8 +3,8 @@
 Candidates come from PartEnum signatures. Sets are put into size bands in which similar ones can
 differ in at most ``k`` elements. The element domain is dealt into groups of three parts, more
 groups than half of ``k``; so in some group at most one element, and one part, differs, and
-enumerating the pairs of parts of every group gives a signature that both sets share. Every
-candidate is then compared exactly.
+enumerating the pairs of parts of every group gives a signature that both sets share. Sets
+that signatures bring together are then compared exactly.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart.llm.components import connected_components
@@ -25,6 +26,10 @@ from finmart.llm.text import Words, chain, flat, mix, pack, slices, unpack, word
 OWNED_SIGNATURES = 1_500_000
 #: Sets that may share a signature before it counts as common.
 COMMON_SETS = 50
+#: Sets, and elements of sets, in a block; a task compares two blocks.
+BLOCK_SETS, BLOCK_ELEMENTS = 1000, 4_000_000
+#: Sets that may have an element before it is counted by a product, and columns of a product.
+RARE_SETS, PRODUCT_COLUMNS = 16, 2048
 
 
 def shingles(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,55 +218,78 @@ def with_possible_partner(sets: DataFrame, percent: int, n_elements: int) -> Dat
     return sets.join(shared, "set").where(100 * F.col("_shared") >= percent * F.size("shingles")).drop("_shared")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets whose exact Jaccard similarity reaches ``percent``."""
-    side = lambda name: sets.select(F.col("set").alias(name), F.col("shingles").alias(f"of_{name}"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+def overlaps(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many elements any two of the sets have in common, as a square table.
+
+    Elements of many sets are counted by a product of incidence tables, others pair by pair.
+    """
+    n = len(sizes)
+    owner = np.repeat(np.arange(n), sizes)
+    _, element, often = np.unique(keys, return_inverse=True, return_counts=True)
+    both = np.zeros((n, n), np.int32)
+    rare = (often[element] > 1) & (often[element] <= RARE_SETS)
+    order = np.argsort(element[rare], kind="stable")
+    ordered, sets = element[rare][order], owner[rare][order]
+    for step in range(1, RARE_SETS):
+        same = np.flatnonzero(ordered[step:] == ordered[:-step])
+        np.add.at(both, (sets[same], sets[same + step]), 1)
+    both += both.T.copy()
+    column = np.cumsum(often > RARE_SETS) - 1
+    frequent = often[element] > RARE_SETS
+    row, column = owner[frequent], column[element[frequent]]
+    for start in range(0, int(column.max(initial=-1)) + 1, PRODUCT_COLUMNS):
+        here = (column >= start) & (column < start + PRODUCT_COLUMNS)
+        has = np.zeros((n, PRODUCT_COLUMNS), np.float32)
+        has[row[here], column[here] - start] = 1
+        both += (has @ has.T).astype(np.int32)
+    return both
+
+
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Fewest of the links of a square table that keep together what the table connects."""
+    new, links = np.ones(len(linked), bool), []
+    for root in range(len(linked)):
+        reached = [root] if new[root] else []
+        new[root] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(linked[at] & new)
+            new[found] = False
+            reached += found.tolist()
+            links += [(at, int(other)) for other in found]
+    return links
 
 
 def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components of sets, given the sets that share each signature.
+    """Components of similar sets, given the sets that share each signature.
 
-    Sets that are already connected need no comparison. So each round picks one head for every
-    signature at random and compares only the likeliest pair, by the signatures they share, of
-    any two components that meet there. When a round finds little that is new, the few signatures whose
-    sets still lie in several components are compared in full, head by head.
+    Sets that signatures connect form a neighbourhood, outside which none has a partner. Large
+    neighbourhoods are cut into blocks, and any two blocks meet in one task, which compares their
+    sets exactly and returns only as many links as it takes to connect them.
     """
-    members, links, leaders, turn = settle(members.withColumn("component", F.col("set"))), None, 0, 0
-    most = 0
-    while True:
-        draw = F.struct(F.xxhash64("set", F.lit(turn)).alias("draw"), F.col("set").alias("head"), F.col("component").alias("head_component"))
-        if leaders:
-            nth = F.row_number().over(Window.partitionBy("signature").orderBy(F.xxhash64("set", F.lit(0)), "set"))
-            heads = members.withColumn("_nth", nth).where(F.col("_nth") <= leaders).select("signature", draw.alias("head"))
-        else:
-            heads = members.groupBy("signature").agg(F.min(draw).alias("head"))
-        heads = heads.select("signature", "head.head", "head.head_component")
-        pairs = members.join(heads, "signature").where("component != head_component").groupBy(
-            F.least("set", "head").alias("a"), F.greatest("set", "head").alias("b"),
-            F.least("component", "head_component").alias("_low"), F.greatest("component", "head_component").alias("_high")).count()
-        if not leaders:
-            keys = ["_low", "_high"] if turn else ["b"]
-            pairs = pairs.groupBy(*keys).agg(F.max(F.struct("count", "a", *(["b"] if turn else []))).alias("best")).select(
-                "best.a", "best.b" if turn else "b")
-        found = settle(similar_pairs(pairs.select("a", "b"), sets, percent))
-        n_found = found.count()
-        most = max(most, n_found)
-        if n_found or links is None:
-            links = found if links is None else settle(found.union(links))
-            components = settle(connected_components(links))
-        members = members.drop("component").join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
-            "component", F.coalesce("component", "set"))
-        open_ = members.groupBy("signature").agg(F.count("*").alias("_n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-        left = (F.col("_low") != F.col("_high")) & (F.lit(not leaders) | (F.col("_n") > leaders + 1))
-        members = settle(members.join(open_.where(left).select("signature"), "signature"))
-        if members.isEmpty():
-            return components
-        turn += 1
-        if leaders or 20 * n_found <= most:
-            leaders = max(1, leaders * 8)
+    lowest = members.groupBy("signature").agg(F.min("set").alias("b"))
+    near = connected_components(members.join(lowest, "signature").select(F.col("set").alias("a"), "b"))
+    near = near.withColumnsRenamed({"node": "set", "component": "near"})
+    placed = settle(near.join(sets.select("set", F.size("shingles").alias("size")), "set"))
+    blocks = placed.groupBy("near").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
+    meetings = placed.join(blocks, "near").withColumn("block", block).withColumn("other", F.explode(others)).select(
+        "set", "near", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        sizes = pc.list_value_length(rows.column("shingles")).to_numpy().astype(np.int64)
+        both = overlaps(pc.list_flatten(rows.column("shingles")).to_numpy(), sizes)
+        linked = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+        links = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
+        ids = rows.column("set").to_numpy()
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    return connected_components(meetings.join(sets, "set").select("near", "low", "high", "set", "shingles").groupBy(
+        "near", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

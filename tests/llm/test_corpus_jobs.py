@@ -121,6 +121,40 @@ def test_near_copy_groups_match_all_pairs(docs, texts, empty):
     assert ngram_join.near_copy_groups(empty).count() == 0
 
 
+def test_blocks_of_variants_are_linked_as_all_pairs(spark, monkeypatch):
+    """Many variants of one text, most of them near the threshold, over several blocks."""
+    rng = np.random.default_rng(8)
+    base = prose(rng, 80).split(" ")
+    made = {}
+    for i in range(150):
+        words = list(base)
+        for at in rng.integers(0, 80, rng.integers(1, 5)):
+            words[at] = f"v{rng.integers(40)}"
+        made[i] = words
+    sets = {i: {tuple(w[k:k + 4]) for k in range(77)} for i, w in made.items()}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert 5 < len(set(group.values())) < 145
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 30)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in made.items()], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.near_copy_groups(docs, 4, 85).collect()}
+    assert got == group
+
+
+def test_overlaps_match_set_intersections(monkeypatch):
+    monkeypatch.setattr(ngram_join, "RARE_SETS", 4)
+    monkeypatch.setattr(ngram_join, "PRODUCT_COLUMNS", 7)
+    rng = np.random.default_rng(2)
+    sets = [rng.choice(60, n, replace=False) for n in (0, 1, 5, 20, 40, 60, 12, 0, 33)]
+    got = ngram_join.overlaps(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, b in ((a, b) for a in range(9) for b in range(9) if a != b):
+        assert got[a, b] == len(set(sets[a]) & set(sets[b]))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (139, 101)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long"))
