@@ -84,6 +84,24 @@ class LedgerDimensions:
     calendar: lookups.Dimension
 
 
+def city_lookup(t: Tables) -> lookups.Dimension:
+    return lookups.Dimension("city_name", city_name_frame(t.dim_cidades), ("city_key",))
+
+
+def chart_lookup(t: Tables) -> lookups.Dimension:
+    return lookups.Dimension("chart", resolve_chart(t.plano_contas), ("conta",))
+
+
+def bridge_lookups(t: Tables) -> list[lookups.Dimension]:
+    """The bridge by version, which the as-of lookup joins, and by current version, whose key
+    must not repeat either."""
+    bridge = t.dim_regional_cidade.select("id_regcid", "id_cidade", "id_regional",
+                                          "vigente_de", "vigente_ate")
+    return [lookups.Dimension("bridge_version", bridge, ("id_cidade", "vigente_de")),
+            lookups.Dimension("bridge_current", bridge.where(F.col("vigente_ate").isNull()),
+                              ("id_cidade",))]
+
+
 def ledger_dimensions(t: Tables, refuse_repeats: bool = True,
                       rules: LedgerRules = DEFAULT_RULES) -> LedgerDimensions:
     """Build and validate every ledger lookup in one job.
@@ -91,15 +109,7 @@ def ledger_dimensions(t: Tables, refuse_repeats: bool = True,
     Refuses when a normalised city name, a bridge version (city, start), a current bridge
     version, or an account member key repeats, or when bridge versions overlap: each would
     multiply ledger rows."""
-    bridge = t.dim_regional_cidade.select("id_regcid", "id_cidade", "id_regional",
-                                          "vigente_de", "vigente_ate")
-    dims = [
-        lookups.Dimension("city_name", city_name_frame(t.dim_cidades), ("city_key",)),
-        lookups.Dimension("chart", resolve_chart(t.plano_contas), ("conta",)),
-        lookups.Dimension("bridge_version", bridge, ("id_cidade", "vigente_de")),
-        lookups.Dimension("bridge_current", bridge.where(F.col("vigente_ate").isNull()),
-                          ("id_cidade",)),
-    ]
+    dims = [city_lookup(t), chart_lookup(t), *bridge_lookups(t)]
     accounts = {d: lookups.Dimension(d, account_member_frame(t.dim_contabil, d),
                                      ("member_key",))
                 for d, _ in ACCOUNT_DIMENSIONS}
@@ -107,43 +117,56 @@ def ledger_dimensions(t: Tables, refuse_repeats: bool = True,
         "calendar", calendar_dimension(t.spark, rules.calendar.start, rules.calendar.end)
         .select("data", "id_tempo"), ("data",))
     lookups.validate(dims + list(accounts.values()) + [calendar], refuse_repeats,
-                     extra=overlap_count(bridge))
-    bridge_dim = dims[2]
-    return LedgerDimensions(dims[0], dims[1], bridge_dim, accounts, calendar)
+                     extra=overlap_count(dims[2].frame))
+    return LedgerDimensions(dims[0], dims[1], dims[2], accounts, calendar)
 
 
-def trace(rows: DataFrame, dims: LedgerDimensions,
-          rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Every ledger row with the columns of every stage, plus ``excluded`` and ``loadable``.
-
-    ``rows`` has the lancamentos schema (a table, a stream batch or a subset)."""
+def clean_rows(rows: DataFrame, city: lookups.Dimension,
+               rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Ledger rows with clean texts, their warehouse city and date parts, and ``excluded``."""
     c = consolidate(rows).withColumnRenamed("data", "data_texto")
     c = (c.withColumn("conta", collapse_whitespace(F.col("conta")))
          .withColumn("cidade", value_alias(city_key(F.col("cidade_apos_rateio")),
                                            rules.city_aliases))
          .withColumn("data", parse_ledger_date(F.col("data_texto"))))
-    c = lookups.lookup(c, dims.city, [(F.col("cidade"), "city_key")], [F.col("id_cidade")])
-    c = (c.withColumn("excluded", F.col("id_cidade").isNull()
-                      & F.col("cidade").isin(*rules.known_unmatched_cities))
-         .withColumn("mes", F.month("data")).withColumn("ano", F.year("data"))
-         .withColumn("nome_mes", month_name(F.col("mes"))))
-    c = lookups.lookup(c, dims.chart, [(F.col("conta"), "conta")],
+    c = lookups.lookup(c, city, [(F.col("cidade"), "city_key")], [F.col("id_cidade")])
+    return (c.withColumn("excluded", F.col("id_cidade").isNull()
+                         & F.col("cidade").isin(*rules.known_unmatched_cities))
+            .withColumn("mes", F.month("data")).withColumn("ano", F.year("data"))
+            .withColumn("nome_mes", month_name(F.col("mes"))))
+
+
+def classify_rows(clean: DataFrame, chart: lookups.Dimension) -> DataFrame:
+    """Clean rows with their place in the income statement and the amount in cents."""
+    c = lookups.lookup(clean, chart, [(F.col("conta"), "conta")],
                        [F.col("item"), F.col("detalhe"), F.col("natureza")])
-    c = (c.withColumn("valor", F.round(F.col("total_re"), 2).cast(MONEY))
-         .withColumn("__dia", F.to_date(F.col("data"))))
-    day = F.col("__dia")
-    bridge = dims.bridge.side().select(F.col("id_cidade").alias("b_cidade"), "id_regcid",
-                                       "id_regional", "vigente_de", "vigente_ate")
+    return c.withColumn("valor", F.round(F.col("total_re"), 2).cast(MONEY))
+
+
+def with_bridge(classified: DataFrame, bridge: lookups.Dimension) -> DataFrame:
+    """Rows with the city-to-region version valid on their day."""
+    day = F.to_date(F.col("data"))
+    side = bridge.side().select(F.col("id_cidade").alias("b_cidade"), "id_regcid",
+                                "id_regional", "vigente_de", "vigente_ate")
     cond = ((F.col("id_cidade") == F.col("b_cidade")) & (day >= F.col("vigente_de"))
             & (F.col("vigente_ate").isNull() | (day < F.col("vigente_ate"))))
-    c = c.join(bridge, cond, "left").drop("b_cidade", "vigente_de", "vigente_ate")
+    return classified.join(side, cond, "left").drop("b_cidade", "vigente_de", "vigente_ate")
+
+
+def trace(rows: DataFrame, dims: LedgerDimensions,
+          rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Every ledger row with the columns of every stage, plus ``excluded`` and ``loadable``.
+
+    ``rows`` has the lancamentos schema (a table, a stream batch or a subset)."""
+    c = classify_rows(clean_rows(rows, dims.city, rules), dims.chart)
+    c = with_bridge(c.withColumn("__dia", F.to_date(F.col("data"))), dims.bridge)
     for dim_name, key_col in ACCOUNT_DIMENSIONS:
         c = c.withColumn(f"k_{dim_name}", dimension_key(F.col(dim_name)))
         c = lookups.lookup(c, dims.accounts[dim_name], [(F.col(f"k_{dim_name}"), "member_key")],
                            [F.col("id_membro").alias(key_col)])
     calendar = dims.calendar.side().select(F.col("data").alias("cal_data"),
                                            F.col("id_tempo"))
-    c = c.join(calendar, day == F.col("cal_data"), "left").drop("cal_data")
+    c = c.join(calendar, F.col("__dia") == F.col("cal_data"), "left").drop("cal_data")
     loadable = F.lit(True)
     for k in LEDGER_FACT_KEYS:
         loadable = loadable & F.col(k).isNotNull()
@@ -375,7 +398,9 @@ def ledger_consolidate_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_clean_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_view(ledger_trace(Tables(spark, source_dir)))
+    t = Tables(spark, source_dir)
+    [city] = lookups.validate([city_lookup(t)])
+    return clean_view(clean_rows(t.lancamentos, city))
 
 
 def chart_of_accounts_resolve_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,11 +408,16 @@ def chart_of_accounts_resolve_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def ledger_classify_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return classify_view(ledger_trace(Tables(spark, source_dir)))
+    t = Tables(spark, source_dir)
+    city, chart = lookups.validate([city_lookup(t), chart_lookup(t)])
+    return classify_view(classify_rows(clean_rows(t.lancamentos, city), chart))
 
 
 def bridge_asof_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return bridge_view(ledger_trace(Tables(spark, source_dir)))
+    t = Tables(spark, source_dir)
+    dims = [city_lookup(t), chart_lookup(t), *bridge_lookups(t)]
+    city, chart, bridge, _ = lookups.validate(dims, extra=overlap_count(dims[2].frame))
+    return bridge_view(with_bridge(classify_rows(clean_rows(t.lancamentos, city), chart), bridge))
 
 
 def ledger_prepare_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:

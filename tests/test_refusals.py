@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 import unicodedata
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from finmart.errors import GateError
 from finmart.functions import dates, text
+from finmart.jobs import JOBS
 from finmart.operators import bridge
+from finmart.plans import ledger
 from finmart.sources.tables import Tables
 
 
@@ -48,3 +52,16 @@ def test_empty_bridge_version_overlaps_nothing(spark):
     versions = spark.createDataFrame(rows, "id_regcid long, id_cidade long, vigente_de date, vigente_ate date")
     assert bridge.overlapping_versions(versions).count() == 0
     assert bridge.overlap_count(versions).first()["repeated"] == 0
+
+
+@pytest.mark.parametrize(("job", "view", "tables"), [
+    ("ledger_clean", ledger.clean_view, ["dim_cidades"]),
+    ("ledger_classify", ledger.classify_view, ["dim_cidades", "plano_contas"]),
+    ("bridge_asof_lookup", ledger.bridge_view, ["dim_cidades", "plano_contas", "dim_regional_cidade"])])
+def test_ledger_stage_needs_only_its_own_lookups(spark, sf0001, tmp_path, job, view, tables):
+    for name in ["lancamentos", *tables]:
+        shutil.copy(f"{sf0001}/{name}.parquet", tmp_path)
+    got = JOBS[job](spark, str(tmp_path))
+    want = view(ledger.ledger_trace(Tables(spark, sf0001)))
+    assert got.schema == want.schema
+    assert Counter(map(repr, got.collect())) == Counter(map(repr, want.collect()))
