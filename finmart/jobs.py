@@ -11,7 +11,8 @@ under the session's warehouse folder (``finmart.warehouse.dir`` or
 
 from __future__ import annotations
 
-from finmart.plans import analytics, audits, customers, ledger, revenue, warehouse
+from finmart.plans import (analytics, audits, budget, closing, customers, ledger, refresh, revenue,
+                           warehouse)
 
 JOBS = {
     # revenue
@@ -75,4 +76,13 @@ JOBS = {
     "region_revenue_cost_view": warehouse.region_revenue_cost_view_job,
     "year_partitioned_load": warehouse.year_partitioned_load_job,
     "ledger_incremental_reload": warehouse.ledger_incremental_reload_job,
+    # month end, budget and refresh
+    "ledger_month_close": closing.ledger_month_close_job,
+    "revenue_vs_ledger_revenue": closing.revenue_vs_ledger_revenue_job,
+    "billing_gap_report": closing.billing_gap_report_job,
+    "region_unit_economics": closing.region_unit_economics_job,
+    "budget_fact": budget.budget_fact_job,
+    "budget_outlook": budget.budget_outlook_job,
+    "ledger_quarantine_reprocess": refresh.ledger_quarantine_reprocess_job,
+    "warehouse_refresh": refresh.warehouse_refresh_job,
 }

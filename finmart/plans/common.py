@@ -24,7 +24,8 @@ def _crm_dimension(t: Tables, table: str, name: str, key_aliases, crm_aliases,
     df = t.raw(table)
     pk = resolve_alias(df.columns, list(key_aliases), table)
     fk = resolve_alias(df.columns, list(crm_aliases), table)
-    frame = df.select(F.col(pk).cast("long").alias(key), F.col(fk).cast("long").alias(crm))
+    frame = df.select(F.col(pk).try_cast("long").alias(key),
+                      F.col(fk).try_cast("long").alias(crm))
     return Dimension(name, frame, (crm,))
 
 

@@ -242,8 +242,10 @@ def customer_base_trend(loaded: DataFrame) -> DataFrame:
 def customer_base_month_end(loaded: DataFrame) -> DataFrame:
     """Rows of each month's closing day (its greatest id_tempo with any loaded row)."""
     with_month = loaded.withColumn("mes", F.floor(F.col("id_tempo") / 100).cast("int"))
-    closing = with_month.groupBy("mes").agg(F.max("id_tempo").alias("id_tempo"))
-    return (with_month.join(closing, ["mes", "id_tempo"], "left_semi")
+    # a month holds at most one row per day, region, city and taxpayer type
+    closing = F.max("id_tempo").over(Window.partitionBy("mes"))
+    return (with_month.withColumn("fechamento", closing)
+            .where(F.col("id_tempo") == F.col("fechamento"))
             .select("mes", "id_tempo", "id_regional", "id_cidade", "tipo_documento",
                     "qtde_contratos", "total_clientes_ativos"))
 
@@ -465,7 +467,8 @@ def tax_type_domain_check_job(spark: SparkSession, source_dir: str) -> DataFrame
     return tax_type_findings(customer_prepare_fact(Tables(spark, source_dir), None))
 
 
-def _loaded_all_days(t: Tables) -> DataFrame:
+def loadable_customers(t: Tables) -> DataFrame:
+    """The rows a backfill of every snapshot day loads, without writing them."""
     p = customer_prepare_fact(t, None)
     return p.where(F.col("id_tempo").isNotNull() & F.col("id_regional").isNotNull()
                    & F.col("id_cidade").isNotNull())
@@ -473,12 +476,12 @@ def _loaded_all_days(t: Tables) -> DataFrame:
 
 def customer_base_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily contracts and active customers per region with day-over-day change."""
-    return customer_base_trend(_loaded_all_days(Tables(spark, source_dir)))
+    return customer_base_trend(loadable_customers(Tables(spark, source_dir)))
 
 
 def customer_base_month_end_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end customer base from each month's closing snapshot day."""
-    return customer_base_month_end(_loaded_all_days(Tables(spark, source_dir)))
+    return customer_base_month_end(loadable_customers(Tables(spark, source_dir)))
 
 
 def fact_upsert_job(spark: SparkSession, source_dir: str, target_until: int = 20250210,
@@ -489,7 +492,7 @@ def fact_upsert_job(spark: SparkSession, source_dir: str, target_until: int = 20
     from finmart.sources import sinks
 
     t = Tables(spark, source_dir)
-    loaded = _loaded_all_days(t)
+    loaded = loadable_customers(t)
     lo, hi = parse_day(updates_from), parse_day(updates_to)
     lo_key, hi_key = int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d"))
     target = loaded.where(F.col("id_tempo") <= target_until)

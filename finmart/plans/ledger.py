@@ -39,10 +39,11 @@ TEXT_COLUMNS = tuple(f.name for f in SOURCES["lancamentos"].fields
                      if f.dataType.typeName() == "string")
 
 
-def consolidate(rows: DataFrame) -> DataFrame:
-    """Null text becomes '' and one trailing '.0' is removed; other columns pass."""
+def consolidate(rows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Null text becomes '' and one trailing '.0' is removed; other columns pass, and so do
+    those named in ``carry``, which are not part of the ledger."""
     return rows.select(*[strip_float_suffix(F.col(c)).alias(c) if c in TEXT_COLUMNS
-                         else F.col(c) for c in SOURCES["lancamentos"].fieldNames()])
+                         else F.col(c) for c in SOURCES["lancamentos"].fieldNames()], *carry)
 
 
 def resolve_chart(chart: DataFrame) -> DataFrame:
@@ -121,10 +122,10 @@ def ledger_dimensions(t: Tables, refuse_repeats: bool = True,
     return LedgerDimensions(dims[0], dims[1], dims[2], accounts, calendar)
 
 
-def clean_rows(rows: DataFrame, city: lookups.Dimension,
-               rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+def clean_rows(rows: DataFrame, city: lookups.Dimension, rules: LedgerRules = DEFAULT_RULES,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Ledger rows with clean texts, their warehouse city and date parts, and ``excluded``."""
-    c = consolidate(rows).withColumnRenamed("data", "data_texto")
+    c = consolidate(rows, carry).withColumnRenamed("data", "data_texto")
     c = (c.withColumn("conta", collapse_whitespace(F.col("conta")))
          .withColumn("cidade", value_alias(city_key(F.col("cidade_apos_rateio")),
                                            rules.city_aliases))
@@ -153,12 +154,13 @@ def with_bridge(classified: DataFrame, bridge: lookups.Dimension) -> DataFrame:
     return classified.join(side, cond, "left").drop("b_cidade", "vigente_de", "vigente_ate")
 
 
-def trace(rows: DataFrame, dims: LedgerDimensions,
-          rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+def trace(rows: DataFrame, dims: LedgerDimensions, rules: LedgerRules = DEFAULT_RULES,
+          carry: tuple[str, ...] = ()) -> DataFrame:
     """Every ledger row with the columns of every stage, plus ``excluded`` and ``loadable``.
 
-    ``rows`` has the lancamentos schema (a table, a stream batch or a subset)."""
-    c = classify_rows(clean_rows(rows, dims.city, rules), dims.chart)
+    ``rows`` has the lancamentos schema (a table, a stream batch or a subset); columns of it
+    named in ``carry`` pass through unchanged."""
+    c = classify_rows(clean_rows(rows, dims.city, rules, carry), dims.chart)
     c = with_bridge(c.withColumn("__dia", F.to_date(F.col("data"))), dims.bridge)
     for dim_name, key_col in ACCOUNT_DIMENSIONS:
         c = c.withColumn(f"k_{dim_name}", dimension_key(F.col(dim_name)))

@@ -20,14 +20,16 @@ from finmart.functions import (calendar_key, default_tax_type, month_start, mont
                                parse_day, tax_id_type)
 from finmart.operators import lookups
 from finmart.operators.quality import top_groups
-from finmart.plans.common import (LoadResult, city_crm_dimension, load_with_quarantine,
-                                  region_crm_dimension)
+from finmart.plans.common import (LoadResult, all_not_null, city_crm_dimension,
+                                  load_with_quarantine, region_crm_dimension)
 from finmart.rules import DEFAULT_CALENDAR, Calendar
 from finmart.schemas import MONEY_SUM, REVENUE_FACT_COLUMNS, REVENUE_FACT_KEYS
 from finmart.sources.tables import Tables
 
 EXTRACT_KEYS = ("regional", "id_regional_imanager", "cidade", "id_cidade_imanager",
                 "faturamento", "t_doc")
+# A row lacking one of these is quarantined.
+LOAD_KEYS = [*REVENUE_FACT_KEYS[:3], "qtd_docs", "valor_total"]
 
 
 def _null_or_zero(col: str):
@@ -104,6 +106,11 @@ def revenue_prepare_fact(t: Tables, window, calendar: Calendar = DEFAULT_CALENDA
     return revenue_prepared(t, window, calendar).select(*REVENUE_FACT_COLUMNS)
 
 
+def loadable_revenue(t: Tables) -> DataFrame:
+    """The rows a backfill of every billing month loads, without writing them."""
+    return revenue_prepare_fact(t, None).where(all_not_null(LOAD_KEYS))
+
+
 def load_revenue(spark: SparkSession, t: Tables, window,
                  calendar: Calendar = DEFAULT_CALENDAR, fact_path: str | None = None,
                  quarantine_path: str | None = None) -> LoadResult:
@@ -114,8 +121,7 @@ def load_revenue(spark: SparkSession, t: Tables, window,
     backfills are idempotent."""
     prepared = revenue_prepared(t, window, calendar).select(*REVENUE_FACT_COLUMNS,
                                                             "faturamento")
-    keys = list(REVENUE_FACT_KEYS[:3]) + ["qtd_docs", "valor_total"]
-    return load_with_quarantine(spark, prepared, list(REVENUE_FACT_COLUMNS), keys,
+    return load_with_quarantine(spark, prepared, list(REVENUE_FACT_COLUMNS), LOAD_KEYS,
                                 "fato_receita_doc", "fato_receita_doc_quarantena",
                                 "faturamento", ["ano", "id_tempo"], fact_path, quarantine_path)
 
@@ -238,10 +244,4 @@ def revenue_bill_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_doc_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """People/company split of each city's monthly billing, over every month."""
-    t = Tables(spark, source_dir)
-    prepared = revenue_prepared(t, None).select(*REVENUE_FACT_COLUMNS)
-    keys = list(REVENUE_FACT_KEYS[:3]) + ["qtd_docs", "valor_total"]
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return revenue_doc_share(prepared.where(cond))
+    return revenue_doc_share(loadable_revenue(Tables(spark, source_dir)))

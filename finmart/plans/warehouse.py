@@ -26,7 +26,8 @@ from finmart.sources.tables import Tables
 log = logging.getLogger("finmart.load")
 
 
-def _member_names(t: Tables, dimension: str, id_col: str, name_col: str) -> lookups.Dimension:
+def member_names(t: Tables, dimension: str, id_col: str, name_col: str) -> lookups.Dimension:
+    """Names of one account dimension's members by their id."""
     frame = (t.dim_contabil.where(F.col("dimensao") == dimension)
              .select(F.col("id_membro").alias(id_col), F.col("nome").alias(name_col)))
     return lookups.Dimension(f"{dimension}_names", frame, (id_col,))
@@ -34,8 +35,8 @@ def _member_names(t: Tables, dimension: str, id_col: str, name_col: str) -> look
 
 def income_statement(fact: DataFrame, t: Tables) -> DataFrame:
     """Monthly statement: line totals, nature subtotals and the month's result."""
-    nat, item = lookups.validate([_member_names(t, "natureza", "id_natureza", "natureza"),
-                                  _member_names(t, "item", "id_item", "item")])
+    nat, item = lookups.validate([member_names(t, "natureza", "id_natureza", "natureza"),
+                                  member_names(t, "item", "id_item", "item")])
     f = lookups.lookup(fact, nat, [(F.col("id_natureza"), "id_natureza")], [F.col("natureza")])
     f = lookups.lookup(f, item, [(F.col("id_item"), "id_item")], [F.col("item")])
     f = f.select(key_year(F.col("id_tempo")).alias("ano"),
@@ -54,7 +55,7 @@ def region_revenue_cost(fact: DataFrame, t: Tables) -> DataFrame:
     bridge = lookups.Dimension("bridge_id", t.dim_regional_cidade.select("id_regcid",
                                                                          "id_regional"),
                                ("id_regcid",))
-    nat = _member_names(t, "natureza", "id_natureza", "natureza")
+    nat = member_names(t, "natureza", "id_natureza", "natureza")
     bridge, nat = lookups.validate([bridge, nat])
     f = lookups.lookup(fact, bridge, [(F.col("id_regcid"), "id_regcid")], [F.col("id_regional")])
     f = lookups.lookup(f, nat, [(F.col("id_natureza"), "id_natureza")], [F.col("natureza")])

@@ -14,6 +14,10 @@ def _struct(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+# Month columns of a budget sheet, January first.
+BUDGET_MONTHS: tuple[str, ...] = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set",
+                                  "out", "nov", "dez")
+
 SOURCES: dict[str, T.StructType] = {
     "lancamentos": _struct(("arquivo", _S), ("linha", _L), ("data", _S), ("conta", _S),
                            ("cidade_apos_rateio", _S), ("documento", _S), ("historico", _S),
@@ -43,6 +47,8 @@ SOURCES: dict[str, T.StructType] = {
                                    ("id_tempo", _I), ("vigente_de", _D), ("vigente_ate", _D),
                                    ("flag_atual", _B)),
     "dim_contabil": _struct(("dimensao", _S), ("id_membro", _L), ("nome", _S)),
+    "orcamento": _struct(("id", _L), ("ano", _I), ("unidade", _S), ("versao", _I), ("conta", _S),
+                         ("cidade", _S), *[(m, MONEY) for m in BUDGET_MONTHS]),
 }
 
 # Columns each stage reads, by exact name.
