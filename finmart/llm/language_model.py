@@ -121,13 +121,15 @@ def count_ngrams(blocks: DataFrame, order: int) -> DataFrame:
 def traverse(block: Block, totals: np.ndarray, n_tokens: int, n_words: int, discount: float, strength: float) -> np.ndarray:
     """Weight of the arcs taken at every token, as log10 probabilities.
 
-    The root gives known words their discounted frequency and all unknown words together what
-    the discounts set free. A longer state mixes the counts of its own arcs with the weight of
-    its suffix's state; with no arc of its own, that is the failure arc. As the state after a
-    word is fixed by the words before it, all positions of a block advance together.
+    The root gives known words their discounted frequency and spreads what the discounts set
+    free evenly over all words, of which it takes as many to be unseen as seen. So an unseen
+    word is rarer than any known one. A longer state mixes the counts of its own arcs with the
+    weight of its suffix's state; with no arc of its own, that is the failure arc. As the state
+    after a word is fixed by the words before it, all positions of a block advance together.
     """
     count = totals[block.place]
-    chance = np.where(count[0] > 0, count[0] - discount, discount * n_words) / max(1, n_tokens)
+    spread = discount / 2 if n_words else 0.0
+    chance = (np.maximum(count[0] - discount, 0) + spread) / max(1, n_tokens)
     chance = np.where(chance > 0, chance, 1.0)  # nothing was learned
     n_texts = totals[np.searchsorted(block.keys, END | _ONE)]
     for own, state in zip(count[1:], count[:-1], strict=True):

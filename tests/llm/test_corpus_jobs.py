@@ -278,13 +278,21 @@ def test_text_probabilities_match_counts(docs, texts, empty):
     for r in language_model.score_texts(docs, docs["doc_id"] % 3 != 0).collect():
         own = tokens[r.doc_id]
         base = sum(np.log10((one[w] + 0.5) / (total + 0.5 * (len(one) + 1))) for w in own)
-        root = [(one[w] - 0.5 if one[w] else 0.5 * len(one)) / total for w in own]
+        root = [(max(one[w] - 0.5, 0) + 0.25) / total for w in own]
         score = sum(np.log10((two[u, w] + 20 * p) / (one[u] + 20)) for u, w, p in zip([None, *own], own, root, strict=False))
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(one[w] > 0 for w in own), total)
         assert (r.base_score, r.score) == (pytest.approx(base), pytest.approx(score))
     assert language_model.score_texts(empty, empty["doc_id"] > 0).count() == 0
 
 
+def test_texts_of_unseen_words_are_the_least_likely(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, prose(rng, 100)) for i in range(200)] + [(200, " ".join(f"unseen{i}" for i in range(100)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(table, table["doc_id"] < 150).collect()}
+    assert score[200] < min(score[i] for i in range(200))
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rng = np.random.default_rng(9)
     rows = [(i, prose(rng, 80) if i % 4 else " ".join(f"{w}@@!!" for w in prose(rng, 80).upper().split()), int(i % 4 > 0)) for i in range(400)]
