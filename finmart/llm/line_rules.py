@@ -56,8 +56,9 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words`` describe
     the whole text; ``base_failed`` is true below ``min_words`` words or when more than
     ``max_repeated_percent`` of them lie in three-word windows that occur again;
-    ``lost_chars`` counts the word characters in failing lines. A null or empty text has
-    zeros throughout and fails. Columns of these names in the input are replaced.
+    ``clean_text`` is the text without its failing lines, and ``lost_chars`` counts the word
+    characters in those. A null or empty text has zeros throughout, an empty ``clean_text``,
+    and fails. Columns of these names in the input are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     has_word = lambda line: F.length(F.translate(line, WHITE, "")) > 0
@@ -78,14 +79,16 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated
         F.transform("_twice", lambda x: x["a"]["i"]), F.transform("_twice", lambda x: x["b"]["i"])))))
     covered = F.zip_with("_place", shifted("_place"), lambda p, q: F.least(F.lit(3), F.coalesce(q - p, F.lit(3))))
     total = lambda items: F.aggregate(items, F.lit(0).cast("long"), lambda a, b: a + b)
-    lost = F.transform("_line", lambda line: F.when(_line_ok(line), 0).otherwise(_chars_without(line, WHITE)))
+    # failing lines become null, which the join leaves out; blank lines stay
+    passing = F.transform(F.split(body, "\n"), lambda line: F.when(~has_word(line) | _line_ok(line), line))
     step = step.withColumns({
         "n_words": F.size("_word").cast("long"),
         "word_chars": _chars_without(body, WHITE).cast("long"),
         "n_symbols": (F.char_length(body) - _chars_without(body, SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_line") - F.size(F.array_distinct("_line"))).cast("long"),
         "n_repeat_words": F.coalesce(total(covered), F.lit(0).cast("long")),
-        "lost_chars": total(lost)})
+        "clean_text": F.array_join(passing, "\n")})
+    step = step.withColumn("lost_chars", F.col("word_chars") - _chars_without(F.col("clean_text"), WHITE))
     step = step.withColumn("base_failed", (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     step = step.withColumn("kept", ~F.col("base_failed") & (
@@ -94,14 +97,14 @@ def judge(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with the columns they came with."""
+    """The documents that pass, without their failing lines, with the columns they came with."""
     # the row number keeps the filter above the rules; pushed below, it would repeat them many times
     judged = judge(docs).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(*docs.columns)
+    return judged.where(F.col("kept") & (F.col("_row") >= 0)).withColumn("text", F.col("clean_text")).select(*docs.columns)
 
 
 def quality_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule measures and verdict of every document, to filter a crawl before training."""
+    """Rule measures, verdict and cleaned text of every document, to filter a crawl before training."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     return judge(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                              "n_repeat_words", "base_failed", "kept", "lost_chars")
+                              "n_repeat_words", "base_failed", "kept", "lost_chars", "clean_text")

@@ -105,6 +105,19 @@ def test_failing_lines_reject_a_document(spark):
     assert {r.doc_id: r.kept for r in kept.collect()} == {1: True, 2: True, 3: False, 4: False}
 
 
+def test_failing_lines_are_taken_out_of_kept_documents(spark):
+    good = "A plain sentence that says something and ends as it should. " * 8
+    menu, notice = "Home | News | Sport | Weather | Contact us", "All rights reserved."
+    rows = [(1, f"{menu}\n{good}\n\n{good}\n{notice}", "a"), (2, f"\n{good}\n \n", "b"), (3, notice, "c")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {r.doc_id: r for r in line_rules.judge(table, max_repeated_percent=100).collect()}
+    assert {i: r.clean_text for i, r in judged.items()} == {1: f"{good}\n\n{good}", 2: rows[1][1], 3: ""}
+    assert [judged[i].lost_chars for i in (1, 2, 3)] == [len((menu + notice).replace(" ", "")), 0, 18]
+    varied = " ".join(f"Sentence number {i} says thing {i * 7}." for i in range(30))
+    page = spark.createDataFrame([(1, f"{menu}\n{varied}\n{notice}", "a")], table.schema)
+    assert [tuple(r) for r in line_rules.clean_documents(page).collect()] == [(1, varied, "a")]
+
+
 def test_near_copy_groups_match_all_pairs(docs, texts, empty):
     sets = {}
     for i, text in texts.items():
