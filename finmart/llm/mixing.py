@@ -2,12 +2,13 @@
 
 A document belongs to several domains in part: a classifier learned from a labelled table gives
 its posterior. Each document then gets a non-negative rate, how often it should be seen, by
-projected-gradient least squares: the expected tokens of the domains come close to the targets
-while rates stay near one. Every gradient is a sum over all documents.
+projected-gradient least squares: the expected tokens of the domains meet the targets while
+rates stay as near one as that allows. Every gradient is a sum over all documents.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,10 @@ from finmart.llm.text import flat, words
 #: Domains of the labelled table and the share of training tokens each should get.
 TARGETS = {"good": 0.90, "poor": 0.06, "toxic": 0.04}
 SAMPLE_ROWS = 6000
+#: Share of the tokens from which a domain's steps are scaled to its size.
+LEAST_SHARE = 1e-3
+
+log = logging.getLogger("finmart.llm")
 
 
 def fit_classes(features: np.ndarray, target: np.ndarray, n_classes: int, decay: float = 1e-4) -> np.ndarray:
@@ -62,49 +67,59 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str],
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, n_tokens long, posterior array<double>")
 
 
-def rates(member: np.ndarray, steps: list[np.ndarray], rate: float, pull: float) -> np.ndarray:
-    """Rates after the given gradient steps, which depend on a document's posterior alone."""
-    now = last = np.ones(len(member))
-    for i, miss in enumerate(steps):
-        ahead = now + i / (i + 3) * (now - last)
-        last, now = now, np.maximum(0, ahead - rate * (member @ miss + pull * (ahead - 1)))
-    return now
+def rates(member: np.ndarray, lift: np.ndarray) -> np.ndarray:
+    """Rates after gradient steps that add up to ``lift``, which depend on a document's posterior alone."""
+    return np.maximum(0, 1 + member @ lift)
 
 
-def fit_rates(members: DataFrame, targets: np.ndarray, iterations: int = 25, pull: float = 0.005) -> DataFrame:
+def fit_rates(members: DataFrame, targets: np.ndarray, iterations: int = 100, tolerance: float = 1e-4) -> DataFrame:
     """Add the fitted ``rate`` to documents with ``n_tokens`` and ``posterior``.
 
-    ``pull`` weighs how strongly rates are held near one. Each iteration adds up the expected
-    tokens of the domains over all documents; only those sums reach the driver. The table must
-    be a written one, as every iteration reads it. Without any tokens all rates are one.
+    Steps start from rates of one, are scaled by each domain's share so that rare domains move
+    as fast as common ones, and go on until every domain is within ``tolerance`` of its target.
+    Their sum is projected, not each step, which leads to the rates nearest to one. If the
+    targets are not met within ``iterations``, the closest rates found are used and a warning
+    names the shares reached. Each iteration adds up the expected tokens of the domains over all
+    documents; only those sums reach the driver. The table must be a written one, as every
+    iteration reads it. Without any tokens all rates are one.
     """
     total = members.agg(F.sum("n_tokens")).first()[0] or 0
-    steps: list[np.ndarray] = []
-    speed = 1 / (1 + pull)
 
-    def with_rates(batches: Iterator[pa.RecordBatch], ahead: bool) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def with_rates(batches: Iterator[pa.RecordBatch], lift: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for batch in batches:
             member = np.stack(batch.column("posterior").to_numpy(zero_copy_only=False)) if batch.num_rows else np.zeros((0, len(targets)))
-            now = rates(member, steps, speed, pull)
-            if ahead and steps:
-                before = rates(member, steps[:-1], speed, pull)
-                now = now + len(steps) / (len(steps) + 3) * (now - before)
-            yield batch, member, now
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expected = np.zeros(len(targets))
-        for batch, member, now in with_rates(batches, ahead=True):
-            expected += (batch.column("n_tokens").to_numpy() * now) @ member
-        yield pa.RecordBatch.from_pydict({"domain": np.arange(len(targets), dtype=np.int32), "tokens": expected.tolist()})
+            yield batch, member, rates(member, lift)
+
+    def shares(lift: np.ndarray) -> np.ndarray:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            expected = np.zeros(len(targets))
+            for batch, member, now in with_rates(batches, lift):
+                expected += (batch.column("n_tokens").to_numpy() * now) @ member
+            yield pa.RecordBatch.from_pydict({"domain": np.arange(len(targets), dtype=np.int32), "tokens": expected.tolist()})
 
-    for _ in range(iterations if total else 0):
         found = members.mapInArrow(sums, "domain int, tokens double").groupBy("domain").sum("tokens").collect()
         # rounded, so that the order in which tasks are added up does not change a rate
-        shares = np.round(np.array([tokens for _, tokens in sorted(found)]) / total, 12)
-        steps.append(shares - targets)
+        return np.round(np.array([tokens for _, tokens in sorted(found)]) / total, 12)
+
+    best = lift = last = np.zeros(len(targets))
+    reached, least, scale, momentum = targets, np.inf, None, 0
+    for _ in range(iterations if total else 0):
+        ahead = lift + momentum / (momentum + 3) * (lift - last)
+        found = shares(ahead)
+        miss = targets - found
+        if miss @ miss < least:
+            best, reached, least = ahead, found, miss @ miss
+        if np.abs(miss).max() <= tolerance:
+            best, reached = ahead, found
+            break
+        scale = np.maximum(found, LEAST_SHARE) if scale is None else scale
+        last, lift = lift, ahead + miss / scale
+        momentum = momentum + 1 if miss @ (lift - last) > 0 else 0
+    if total and np.abs(targets - reached).max() > tolerance:
+        log.warning("domains reach shares of %s, not their targets of %s", reached.round(4).tolist(), targets.round(4).tolist())
 
     def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, now in with_rates(batches, ahead=False):
+        for batch, _, now in with_rates(batches, best):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(now)], [*batch.schema.names, "rate"])
 
     return members.mapInArrow(final, "doc_id long, n_tokens long, posterior array<double>, rate double")

@@ -221,6 +221,16 @@ def test_rates_move_domains_to_their_targets(spark):
     assert tokens / 40_000 == pytest.approx([0.5, 0.5], abs=0.02)
 
 
+def test_rare_domains_reach_their_targets(spark, caplog):
+    rows = [(i, 100, [0.0, 1.0, 0.0] if i % 200 == 0 else [1.0, 0.0, 0.0]) for i in range(2000)]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
+    share = lambda rated: sum(r.rate * r.n_tokens * np.array(r.posterior) for r in rated.collect()) / 200_000
+    assert share(mixing.fit_rates(members, np.array([0.94, 0.06, 0.0]))) == pytest.approx([0.94, 0.06, 0], abs=2e-4)
+    assert not caplog.records
+    assert share(mixing.fit_rates(members, np.array([0.9, 0.06, 0.04]), iterations=8)) == pytest.approx([0.9, 0.06, 0], abs=2e-3)
+    assert "not their targets" in caplog.text
+
+
 def test_mixing_takes_odd_and_empty_tables(docs, empty):
     labelled = docs.selectExpr("doc_id", "text", "if(doc_id % 2 = 0, 'good', 'poor') domain")
     rated = mixing.mixing_rates(docs, labelled)
