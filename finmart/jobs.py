@@ -11,8 +11,8 @@ under the session's warehouse folder (``finmart.warehouse.dir`` or
 
 from __future__ import annotations
 
-from finmart.plans import (analytics, audits, budget, closing, customers, ledger, refresh, revenue,
-                           warehouse)
+from finmart.plans import (analytics, audits, budget, closing, corrections, customers, ledger,
+                           package_history, refresh, revenue, warehouse)
 
 JOBS = {
     # revenue
@@ -85,4 +85,6 @@ JOBS = {
     "budget_outlook": budget.budget_outlook_job,
     "ledger_quarantine_reprocess": refresh.ledger_quarantine_reprocess_job,
     "warehouse_refresh": refresh.warehouse_refresh_job,
+    "crm_reload": corrections.crm_reload_job,
+    "package_history": package_history.package_history_job,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finmart import session as fs
+from finmart.functions import key_year
 from finmart.operators.lookups import Dimension
 from finmart.operators.shaping import resolve_alias
 from finmart.rules import (CITY_CRM_ALIASES, CITY_KEY_ALIASES, REGION_CRM_ALIASES,
@@ -66,36 +68,32 @@ class LoadResult:
 
 def load_with_quarantine(spark: SparkSession, prepared: DataFrame, columns: list[str],
                          keys: list[str], fact_table: str, quarantine_table: str,
-                         period_col: str, fact_partitions: list[str],
+                         period_col: str, periods: list[dt.date] | None = None,
                          fact_path: str | None = None,
                          quarantine_path: str | None = None) -> LoadResult:
     """Split prepared rows into loaded (all ``keys`` non-null) and quarantined, and replace
-    exactly the periods of this batch in both tables; returns both sets of rows.
+    the periods of this batch in both tables; returns both sets of rows.
 
     ``prepared`` carries the fact ``columns`` plus ``period_col``, the batch period each row
-    came from (a day or a month start). The fact is partitioned by ``fact_partitions``
-    (derived from ``id_tempo``); the quarantine by the period, since its rows may lack
-    ``id_tempo``. Both writes use dynamic partition overwrite.
+    came from (a day or a month start). ``periods`` are the periods the batch covers, with or
+    without rows; None covers all. The fact is partitioned by year and ``id_tempo``; the
+    quarantine by the period, since its rows may lack ``id_tempo``.
     """
     fact_path = fact_path or fs.table_path(spark, fact_table)
     quarantine_path = quarantine_path or fs.table_path(spark, quarantine_table)
-    ok = all_not_null(keys)
     # Persisted once: both writes and the returned rows read it. The returned frames keep
     # it cached; callers done with them call ``LoadResult.release()``.
-    staged = prepared.withColumn("__ok", ok).persist()
-    quarantined = staged.where(~F.col("__ok")).select(
-        *columns, F.date_format(period_col, "yyyy-MM-dd").alias("periodo"))
-    # Facts here are aggregates, small per period: one writer per period keeps one file per
-    # partition instead of one per task and period.
-    n_q = sinks.write_counted(quarantined.repartition("periodo"), quarantine_path, "overwrite",
-                              ["periodo"], dynamic=True)
-    loaded = staged.where(F.col("__ok")).select(*columns)
-    derived = {
-        "ano": F.floor(F.col("id_tempo") / 10000).cast("int"),
-    }
-    part_cols = [derived[c].alias(c) for c in fact_partitions if c in derived]
-    n_l = sinks.write_counted(loaded.select(*columns, *part_cols).repartition(*fact_partitions),
-                              fact_path, "overwrite", fact_partitions, dynamic=True)
+    staged = prepared.withColumn("__ok", all_not_null(keys)).persist()
+    in_fact = in_quarantine = None
+    if periods is not None:
+        in_fact = F.col("id_tempo").isin([int(f"{day:%Y%m%d}") for day in periods])
+        in_quarantine = F.col("periodo").isin([day.isoformat() for day in periods])
+    n_q = sinks.overwrite_periods(
+        staged.where(~F.col("__ok")).select(*columns, F.col(period_col).cast("string").alias("periodo")),
+        quarantine_path, ["periodo"], in_quarantine)
+    n_l = sinks.overwrite_periods(
+        staged.where(F.col("__ok")).select(*columns, key_year(F.col("id_tempo")).alias("ano")),
+        fact_path, ["ano", "id_tempo"], in_fact)
     log.info("%s: %d rows loaded; %s: %d rows quarantined", fact_table, n_l,
              quarantine_table, n_q)
     # The returned frames are the batch's rows (cached), not a lazy read of the shared

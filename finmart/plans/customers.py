@@ -160,21 +160,40 @@ def tax_type_findings(prepared: DataFrame) -> DataFrame:
     return outside_domain(prepared, normalise_tax_type(F.col("tipo_documento")), TAX_TYPES)
 
 
-def load_customers(spark: SparkSession, t: Tables, day, rules: CustomerRules = DEFAULT_RULES,
-                   fact_path: str | None = None,
-                   quarantine_path: str | None = None) -> LoadResult:
-    """Load the snapshot days of the batch (one day, or all when ``day`` is None).
+def checked_customers(t: Tables, day, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """The prepared fact with its snapshot day ``data``, cached, once every check has passed.
 
-    Refuses, writing nothing, when a taxpayer type outside CPF/CNPJ remains. Rows with a
-    null key go to ``fato_clientes_quarentena``. Only the batch's days are replaced."""
-    prepared = customer_prepared(t, day, rules).select(*CUSTOMER_FACT_COLUMNS, "data")
+    Refuses when a taxpayer type outside CPF/CNPJ remains."""
+    prepared = customer_prepared(t, day, rules).select(*CUSTOMER_FACT_COLUMNS, "data").persist()
     bad = tax_type_findings(prepared).limit(20).collect()
     if bad:
+        prepared.unpersist()
         raise GateError(f"taxpayer types outside {TAX_TYPES}: {[tuple(r) for r in bad]}", bad)
+    return prepared
+
+
+def write_customers(spark: SparkSession, prepared: DataFrame, periods: list[_dt.date] | None,
+                    fact_path: str | None = None, quarantine_path: str | None = None) -> LoadResult:
+    """Load checked rows; those with a null key go to ``fato_clientes_quarentena``."""
     return load_with_quarantine(spark, prepared, list(CUSTOMER_FACT_COLUMNS),
                                 list(CUSTOMER_FACT_KEYS[:3]), "fato_clientes",
-                                "fato_clientes_quarentena", "data", ["ano", "id_tempo"],
-                                fact_path, quarantine_path)
+                                "fato_clientes_quarentena", "data", periods, fact_path,
+                                quarantine_path)
+
+
+def load_customers(spark: SparkSession, t: Tables, day, rules: CustomerRules = DEFAULT_RULES,
+                   fact_path: str | None = None, quarantine_path: str | None = None,
+                   periods: list[_dt.date] | None = None) -> LoadResult:
+    """Load the snapshot days of the batch (one day, or all when ``day`` is None).
+
+    Refuses, writing nothing, when a check fails. Exactly the batch's days are replaced, also
+    those left without rows; ``periods`` names them where ``t`` holds only some days."""
+    if periods is None and day is not None:
+        periods = [day]
+    prepared = checked_customers(t, day, rules)
+    result = write_customers(spark, prepared, periods, fact_path, quarantine_path)
+    prepared.unpersist()
+    return result
 
 
 def latest_day(t: Tables) -> _dt.date | None:

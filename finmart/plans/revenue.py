@@ -111,19 +111,35 @@ def loadable_revenue(t: Tables) -> DataFrame:
     return revenue_prepare_fact(t, None).where(all_not_null(LOAD_KEYS))
 
 
+def write_revenue(spark: SparkSession, prepared: DataFrame, periods: list[_dt.date] | None,
+                  fact_path: str | None = None, quarantine_path: str | None = None) -> LoadResult:
+    """Load prepared rows; those with a null key or measure go to ``fato_receita_doc_quarentena``."""
+    return load_with_quarantine(
+        spark, prepared.select(*REVENUE_FACT_COLUMNS, "faturamento"), list(REVENUE_FACT_COLUMNS),
+        LOAD_KEYS, "fato_receita_doc", "fato_receita_doc_quarentena", "faturamento", periods,
+        fact_path, quarantine_path)
+
+
 def load_revenue(spark: SparkSession, t: Tables, window,
                  calendar: Calendar = DEFAULT_CALENDAR, fact_path: str | None = None,
-                 quarantine_path: str | None = None) -> LoadResult:
+                 quarantine_path: str | None = None,
+                 periods: list[_dt.date] | None = None) -> LoadResult:
     """Load the months of ``window`` (all months when None) into ``fato_receita_doc``.
 
-    Rows with a null key or measure go to ``fato_receita_doc_quarantena``. Only the months
-    present in the batch are replaced (partitions ``ano``/``id_tempo``), so reruns and
-    backfills are idempotent."""
-    prepared = revenue_prepared(t, window, calendar).select(*REVENUE_FACT_COLUMNS,
-                                                            "faturamento")
-    return load_with_quarantine(spark, prepared, list(REVENUE_FACT_COLUMNS), LOAD_KEYS,
-                                "fato_receita_doc", "fato_receita_doc_quarantena",
-                                "faturamento", ["ano", "id_tempo"], fact_path, quarantine_path)
+    Exactly the batch's months are replaced, also those left without rows, so reruns and
+    backfills are idempotent. ``periods`` names them where ``t`` holds only some months."""
+    if periods is None and window is not None:
+        periods = months_of(window)
+    return write_revenue(spark, revenue_prepared(t, window, calendar), periods, fact_path,
+                         quarantine_path)
+
+
+def months_of(window: tuple[_dt.date, _dt.date]) -> list[_dt.date]:
+    """First days of the months from ``window``'s start to before its end."""
+    start, end = window
+    n = (end.year - start.year) * 12 + end.month - start.month + (end.day > 1)
+    return [_dt.date(start.year + (start.month - 1 + i) // 12, (start.month - 1 + i) % 12 + 1, 1)
+            for i in range(n)]
 
 
 def revenue_unmatched_top_keys(t: Tables, window, calendar: Calendar = DEFAULT_CALENDAR,

@@ -1,16 +1,18 @@
 """Writers: stage layers, partitioned fact loads and period replacement.
 
 Loads count what they write with an ``Observation`` attached to the write itself, so the
-reported row count costs no extra job. Replacing periods uses dynamic partition overwrite:
-only the partitions present in the batch are rewritten, so a rerun of the same batch leaves
-the table as it was and other periods are never touched.
+reported row count costs no extra job. Replacing periods rewrites only the partitions of the
+batch, so a rerun of the same batch leaves the table as it was and other periods are never
+touched.
 """
 
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +33,30 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite",
     return int(obs.get.get("rows", 0)) if obs.get else 0
 
 
+def overwrite_periods(df: DataFrame, path: str, period_cols: list[str],
+                      scope: Column | None = None) -> int:
+    """Make the table at ``path`` hold exactly ``df`` for the periods in ``scope``.
+
+    ``scope`` is a condition on the period columns (every period when None). Periods with rows
+    are rewritten in one job. A period that has lost all of its rows is overwritten with an
+    empty one, so nothing of an earlier load outlives it. Periods outside stay as they are, and
+    a repeated run changes nothing. Returns the number of rows written."""
+    spark = df.sparkSession
+    rows = write_counted(df.repartition(*period_cols), path, "overwrite", period_cols, dynamic=True)
+    if (stored := stored_table(spark, path)) is None:
+        return rows
+    stored = stored.select(*[F.col(c).cast(df.schema[c].dataType).alias(c)
+                                               for c in period_cols])
+    if scope is not None:
+        stored = stored.where(scope)
+    emptied = stored.distinct().join(df.select(*period_cols), period_cols, "left_anti").collect()
+    nothing = spark.createDataFrame([], df.drop(*period_cols).schema)
+    for period in emptied:
+        folder = "/".join(f"{c}={period[c]}" for c in period_cols)
+        nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+    return rows
+
+
 def write_layer(df: DataFrame, path: str) -> int:
     """Overwrite a stage's output (the hand-off between stages, written only on request)."""
     return write_counted(df, path, "overwrite")
@@ -49,30 +75,28 @@ def with_partition_columns(schema: T.StructType, extra: list[tuple[str, T.DataTy
 _PART_DIR = re.compile(r"^([^=/]+)=[^/]*$")
 
 
-def partition_layout(spark: SparkSession, path: str) -> list[str] | None:
-    """Partition columns of an existing Parquet table at ``path``, from its file paths.
-
-    None when nothing is there yet. Uses only the public reader, so it works on any file
-    system the cluster mounts."""
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``; None when nothing is there yet."""
     try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception as exc:  # a missing or empty folder has no layout yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
-    if not files:
+
+
+def partition_layout(spark: SparkSession, path: str) -> list[str] | None:
+    """Partition columns of an existing Parquet table at ``path``; None when nothing is there yet.
+
+    Spark refuses a table whose folders differ in layout, so the folders of one row's file tell."""
+    table = stored_table(spark, path)
+    if table is None:
         return None
+    row = table.select("_metadata.file_path").first()
+    file = row[0] if row else table.inputFiles()[0]  # a table without rows has few files
     root = path.rstrip("/").split(":", 1)[-1].lstrip("/")
-    layouts = set()
-    for f in files:
-        rel = f.split(":", 1)[-1].lstrip("/")
-        rel = rel[len(root):].lstrip("/") if rel.startswith(root) else rel
-        dirs = rel.split("/")[:-1]
-        layouts.add(tuple(_PART_DIR.match(d).group(1) if _PART_DIR.match(d) else "?"
-                          for d in dirs))
-    if len(layouts) != 1:
-        return ["?"]
-    return list(layouts.pop())
+    below = unquote(file).split(":", 1)[-1].lstrip("/").removeprefix(root).lstrip("/")
+    return [m[1] if (m := _PART_DIR.match(folder)) else "?" for folder in below.split("/")[:-1]]
 
 
 def require_layout(spark: SparkSession, path: str, partition_by: list[str]) -> None:

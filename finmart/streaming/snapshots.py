@@ -47,7 +47,7 @@ def period_batch_writer(spark: SparkSession, t: Tables, table: str, period_expr,
         if not periods:
             return
         rows = _staged(spark, staging_path, table, "periodo", periods)
-        recompute(t.replacing(table, rows))
+        recompute(t.replacing(table, rows), periods)
 
     return handle
 
@@ -56,9 +56,9 @@ def run_snapshot_stream(spark: SparkSession, t: Tables, landing_dir: str, fact_p
                         quarantine_path: str, staging_path: str, checkpoint_dir: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Process every landed package file; touched snapshot days are rebuilt and replaced."""
-    def recompute(tables: Tables) -> None:
+    def recompute(tables: Tables, periods: list) -> None:
         customers.load_customers(spark, tables, None, fact_path=fact_path,
-                                 quarantine_path=quarantine_path).release()
+                                 quarantine_path=quarantine_path, periods=periods).release()
 
     handler = period_batch_writer(spark, t, "pacotesdiarios", F.col("dataposicao"),
                                   recompute, staging_path)
@@ -70,9 +70,9 @@ def run_bill_stream(spark: SparkSession, t: Tables, landing_dir: str, fact_path:
                     quarantine_path: str, staging_path: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Process every landed receivables file; touched billing months are rebuilt."""
-    def recompute(tables: Tables) -> None:
+    def recompute(tables: Tables, periods: list) -> None:
         revenue.load_revenue(spark, tables, None, fact_path=fact_path,
-                             quarantine_path=quarantine_path).release()
+                             quarantine_path=quarantine_path, periods=periods).release()
 
     handler = period_batch_writer(spark, t, "docreceber",
                                   month_start(F.col("d_datafaturamento")), recompute,
