@@ -1,14 +1,13 @@
 """Spreadsheet workbooks (``.xlsx``) as Spark rows.
 
-``read_workbooks`` lists a folder with the ``binaryFile`` source and decodes each workbook on
-the executors (``mapInPandas``): first sheet, first row as header, one output row per sheet
-row with its source file and row number. Cells come out as text in a map keyed by header, so
-workbooks with different columns share one schema; ``finmart.operators.shaping`` stacks them
-by column name and decides column types. Workbooks that cannot be decoded (including legacy
-binary ``.xls``) are listed as rejected with the reason, never silently dropped.
-
-An ``.xlsx`` file is a zip of XML parts; Excel caps a sheet at 1,048,576 rows, so one
-workbook always fits in a task.
+Workbooks come as rows of path and content, as Spark's ``binaryFile`` source gives them, so they
+can lie in any store that the cluster reads. Each is decoded once, on the executors: first sheet,
+first row as header, one output row per sheet row with its source file and row number. Sheets are
+read as a stream and handed on in small batches, so a task holds one packed workbook and never a
+whole unpacked sheet. Cells come out as text in a map keyed by header, so workbooks with different
+columns share one schema; ``finmart.operators.shaping`` stacks them by column name and decides
+column types. Workbooks that cannot be decoded (including legacy binary ``.xls``) are listed as
+rejected with the reason, never silently dropped.
 """
 
 from __future__ import annotations
@@ -18,13 +17,17 @@ import io
 import re
 import sys
 import zipfile
+from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finmart.sources import sinks
+
 # The decoder runs in Python workers; shipping this module by value means executors need
 # only PySpark and pandas, not an installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +39,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
+#: Sheet rows handed on at once.
+BATCH_ROWS = 2000
 OUTPUT_SCHEMA = ("source_file string, source_row long, cells map<string,string>, "
                  "error string")
 
@@ -77,82 +82,102 @@ def _serial_to_text(value: float, date1904: bool) -> str:
     return moment.replace(microsecond=0).isoformat(sep=" ")
 
 
-def decode_xlsx(content: bytes) -> tuple[list[str], list[tuple[int, dict[str, str]]]]:
-    """Header and rows (sheet row number, {header: cell text}) of the first sheet."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    pr = wb.find("m:workbookPr", _NS)
-    date1904 = pr is not None and pr.get("date1904") in ("1", "true")
-    first = wb.find("m:sheets/m:sheet", _NS)
-    rid = first.get(f"{{{_NS['r']}}}id")
+def _elements(part, tag: str) -> Iterator[ET.Element]:
+    """The elements of one tag in an XML part, each dropped from memory once it was used."""
+    above = []
+    for event, node in ET.iterparse(part, ("start", "end")):
+        if event == "start":
+            above.append(node)
+            continue
+        above.pop()
+        if node.tag == f"{{{_NS['m']}}}{tag}":
+            yield node
+            above[-1].remove(node)
+
+
+def _sheet_part(z: zipfile.ZipFile, workbook: ET.Element) -> str:
+    """Name of the part that holds the first sheet."""
+    rid = workbook.find("m:sheets/m:sheet", _NS).get(f"{{{_NS['r']}}}id")
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    target = next(r.get("Target") for r in rels.iterfind("rel:Relationship", _NS)
-                  if r.get("Id") == rid)
-    sheet_path = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
-    try:
-        shared = [_text(si) for si in
-                  ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
-    except KeyError:
-        shared = []
+    target = next(r.get("Target") for r in rels.iterfind("rel:Relationship", _NS) if r.get("Id") == rid)
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[str, str]]]:
+    """(sheet row number, {header: cell text}) for each filled row below the first one."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    workbook = ET.fromstring(z.read("xl/workbook.xml"))
+    properties = workbook.find("m:workbookPr", _NS)
+    date1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        with z.open("xl/sharedStrings.xml") as part:
+            shared = [_text(node) for node in _elements(part, "si")]
     dates = _date_styles(z)
-    rows: list[tuple[int, list[str | None]]] = []
-    for row in ET.fromstring(z.read(sheet_path)).iterfind("m:sheetData/m:row", _NS):
-        values: dict[int, str | None] = {}
-        for pos, c in enumerate(row.iterfind("m:c", _NS)):
-            ref = _CELL_REF.match(c.get("r", ""))
-            col = _column_index(ref.group(1)) if ref else pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                values[col] = _text(is_node) if is_node is not None else ""
-            elif v is None or v.text is None:
-                continue
-            elif kind == "s":
-                values[col] = shared[int(v.text)]
-            elif kind == "b":
-                values[col] = "TRUE" if v.text == "1" else "FALSE"
-            elif kind in ("str", "e"):
-                values[col] = v.text
-            elif int(c.get("s", "0")) in dates:
-                values[col] = _serial_to_text(float(v.text), date1904)
-            else:
-                values[col] = v.text
-        if values:
-            width = max(values) + 1
-            rows.append((int(row.get("r", len(rows) + 1)),
-                         [values.get(i) for i in range(width)]))
-    if not rows:
-        return [], []
-    header = [(h or "").strip() for h in rows[0][1]]
-    out = []
-    for number, cells in rows[1:]:
-        out.append((number, {header[i]: cells[i] for i in range(min(len(cells), len(header)))
-                             if header[i] and cells[i] is not None}))
-    return header, out
-
-
-def _decode_batches(batches):
-    for pdf in batches:
-        recs = []
-        for path, content in zip(pdf["path"], pdf["content"]):
+
+    def text(cell: ET.Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.find("m:v", _NS)
+        if kind == "inlineStr":
+            inline = cell.find("m:is", _NS)
+            return "" if inline is None else _text(inline)
+        if value is None or value.text is None:
+            return None
+        if kind == "s":
+            return shared[int(value.text)]
+        if kind == "b":
+            return "TRUE" if value.text == "1" else "FALSE"
+        if kind not in ("str", "e") and int(cell.get("s", "0")) in dates:
+            return _serial_to_text(float(value.text), date1904)
+        return value.text
+
+    header: dict[int, str] | None = None
+    with z.open(_sheet_part(z, workbook)) as part:
+        for n, row in enumerate(_elements(part, "row"), 1):
+            cells = {}
+            for place, cell in enumerate(row.iterfind("m:c", _NS)):
+                ref = _CELL_REF.match(cell.get("r", ""))
+                if (value := text(cell)) is not None:
+                    cells[_column_index(ref[1]) if ref else place] = value
+            if cells and header is None:
+                header = {i: name.strip() for i, name in cells.items() if name.strip()}
+            elif cells:
+                yield int(row.get("r", n)), {header[i]: value for i, value in cells.items() if i in header}
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = pa.map_(pa.string(), pa.string())
+
+    def batch(path: str, rows: list[tuple], error: str | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([path] * len(rows)), pa.array([n for n, _ in rows], pa.int64()),
+             pa.array([c and list(c.items()) for _, c in rows], cells), pa.array([error] * len(rows), pa.string())],
+            ["source_file", "source_row", "cells", "error"])
+
+    for files in batches:
+        for path, content in zip(files["path"], files["content"]):
+            path = path.as_py()
             try:
                 if not path.lower().endswith(".xlsx"):
                     raise ValueError("not an .xlsx workbook")
-                _, rows = decode_xlsx(bytes(content))
-                recs.extend((path, n, cells, None) for n, cells in rows)
+                for rows in batched(sheet_rows(content.as_py()), BATCH_ROWS):
+                    yield batch(path, rows)
             except Exception as exc:  # a bad workbook is reported, not fatal
-                recs.append((path, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pd.DataFrame(recs, columns=["source_file", "source_row", "cells", "error"])
+                yield batch(path, [(None, None)], f"{type(exc).__name__}: {exc}")
 
 
-def read_workbooks(spark: SparkSession, folder: str,
-                   pattern: str = "*.[xX][lL][sS]*") -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected) of every workbook directly in ``folder`` (not recursive)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "false").load(folder)
-             .select("path", "content"))
-    decoded = files.mapInPandas(_decode_batches, OUTPUT_SCHEMA)
-    rows = decoded.where(F.col("error").isNull()).select("source_file", "source_row", "cells")
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.[xX][lL][sS]*") -> DataFrame:
+    """``path`` and ``content`` of every workbook directly in ``folder`` (not recursive)."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "false").load(folder).select("path", "content"))
+
+
+def read_workbooks(files: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejected) of workbooks given as ``path`` and ``content``.
+
+    Workbooks are decoded once, into the new table ``store``, from which both frames read. Of a
+    workbook that breaks off half-way no row is returned."""
+    sinks.write_counted(files.select("path", "content").mapInArrow(_decode, OUTPUT_SCHEMA), store, "errorifexists")
+    decoded = files.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(store)
     rejected = decoded.where(F.col("error").isNotNull()).select("source_file", "error")
-    return rows, rejected
+    rows = decoded.where(F.col("error").isNull()).select("source_file", "source_row", "cells")
+    return rows.join(rejected, "source_file", "left_anti"), rejected
