@@ -50,13 +50,17 @@ def feature_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
             yield part, featurize(*flat(part.column("text")))
 
 
-def sample_features(rows: DataFrame, target: str, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and integer ``target`` of at most ``limit`` rows, chosen by a hash of doc_id.
+def sample_features(docs: DataFrame, targets: DataFrame | None, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and integer ``target`` of at most ``limit`` documents, chosen by a hash of doc_id.
 
-    Only this bounded sample reaches the driver. Rows come in the order of their ids.
+    ``targets`` has ``doc_id`` and ``target``; without it all documents count, with target 0. The
+    sample is drawn from the ids alone, so texts are never shuffled, and only the sample reaches
+    the driver. Rows come in the order of their ids.
     """
-    chosen = rows.select("doc_id", "text", F.col(target).cast("int").alias("_target"))
-    ids = F.broadcast(chosen.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct())
+    ids = docs.select("doc_id")
+    ids = ids.withColumn("_target", F.lit(0)) if targets is None else ids.join(
+        targets.select("doc_id", F.col("target").cast("int").alias("_target")), "doc_id")
+    ids = F.broadcast(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).dropDuplicates(["doc_id"]))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, matrix in feature_slices(batches):
@@ -64,7 +68,7 @@ def sample_features(rows: DataFrame, target: str, limit: int) -> tuple[np.ndarra
                 [part.column("doc_id"), part.column("_target"), pa.array([m.tobytes() for m in matrix], pa.binary())],
                 ["doc_id", "target", "features"])
 
-    found = chosen.join(ids, "doc_id").mapInArrow(vectors, "doc_id long, target int, features binary").toArrow().sort_by("doc_id")
+    found = docs.select("doc_id", "text").join(ids, "doc_id").mapInArrow(vectors, "doc_id long, target int, features binary").toArrow().sort_by("doc_id")
     matrix = [np.frombuffer(x.as_py(), np.float32) for x in found.column("features")]
     width = len(featurize(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0])
     return np.array(matrix, np.float32).reshape(-1, width), found.column("target").to_numpy()

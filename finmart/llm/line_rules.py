@@ -24,9 +24,9 @@ SEPARATOR = r"\s[|»›>•·/]\s"
 #: Signs without which a line has neither.
 SUSPECT = r"[#*$%&|<>=~^_!?»›•·/]"
 #: Notices that sites repeat on every page.
-NOTICES = ("cookie", "javascript", "all rights reserved", "terms of use", "terms of service",
-           "privacy policy", "copyright ©", "sign in", "log in", "subscribe to our newsletter",
-           "lorem ipsum")
+NOTICES = ("uses? cookies", "accept (all )?cookies", "cookie policy", "enable javascript", "javascript is disabled",
+           "all rights reserved", "terms of use", "terms of service", "privacy policy", "copyright ©",
+           "please (sign|log) in", "(sign|log) in to", "subscribe to our newsletter", "lorem ipsum")
 #: Longest array that Spark can hold.
 MAX_LENGTH = 2**31 - 16
 #: Letters up to which a line may be a notice, and up to which it may be a mere fragment.
@@ -38,7 +38,7 @@ def _line_ok(line: Column) -> Column:
     marks = F.regexp_count(line, F.lit(MARKS))
     marked = (marks > 0) & (2 * marks > F.size(F.split(F.trim(line), WHITE_RUN)))
     menu = F.regexp_count(line, F.lit(SEPARATOR)) >= 2
-    notice = (F.char_length(line) <= NOTICE_CHARS) & F.lower(line).rlike("|".join(NOTICES))
+    notice = (F.char_length(line) <= NOTICE_CHARS) & F.lower(line).rlike(rf"\b({'|'.join(NOTICES)})")
     end = F.substring(F.rtrim(line, F.lit(WHITE)), -3, 3)
     fragment = (F.char_length(line) <= FRAGMENT_CHARS) & ~end.rlike(CLOSED)
     suspect = line.rlike(SUSPECT)

@@ -50,11 +50,11 @@ def posterior(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str], sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Per document its words (``n_tokens``) and the chance of every domain (``posterior``).
 
-    ``labelled`` has ``doc_id``, ``text`` and ``domain``; at most ``sample_rows`` of its rows
-    are used for fitting.
+    ``labelled`` has ``doc_id`` and ``domain``; at most ``sample_rows`` of these documents are
+    used for fitting.
     """
     number = F.coalesce(*(F.when(F.col("domain") == d, i) for i, d in enumerate(domains)))
-    features, target = sample_features(labelled.withColumn("_domain", number).where("_domain is not null"), "_domain", sample_rows)
+    features, target = sample_features(docs, labelled.select("doc_id", number.alias("target")).where("target is not null"), sample_rows)
     weights = fit_classes(features.astype(np.float64), target, len(domains))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,15 +148,14 @@ def resample(docs: DataFrame, rated: DataFrame) -> DataFrame:
         "_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the domain their labels give: toxic, else good or poor by quality."""
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """Ids with the domain their labels give: toxic, else good or poor by quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    return docs.select("doc_id", "text").join(
-        labels.select("doc_id", domain.alias("domain")).where("domain is not null").dropDuplicates(["doc_id"]), "doc_id")
+    return labels.select("doc_id", domain.alias("domain")).where("domain is not null").dropDuplicates(["doc_id"])
 
 
 def mixing_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sampling rate of every document for a mostly clean training mix."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    return mixing_rates(docs, labelled_domains(docs, labels))
+    return mixing_rates(docs, labelled_domains(labels))

@@ -59,9 +59,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, unlabelled: DataFrame, sam
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     prior = labels.agg(F.avg("quality")).first()[0]
     prior = min(max(0.5 if prior is None else prior, 0.01), 0.99)
-    trusted = docs.join(labels.where("quality = 1"), "doc_id").select("doc_id", "text", "quality")
-    positive, _ = sample_features(trusted, "quality", sample_rows)
-    other, _ = sample_features(unlabelled.select("doc_id", "text", F.lit(0).alias("quality")), "quality", sample_rows)
+    positive, _ = sample_features(docs, labels.where("quality = 1").select("doc_id", F.col("quality").alias("target")), sample_rows)
+    other, _ = sample_features(unlabelled, None, sample_rows)
     weights = fit_positive_unlabelled(positive.astype(np.float64), other.astype(np.float64), prior)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ PIECE = 32
 #: Bytes of surroundings that one task sorts.
 SORTED_BYTES = 4 << 20
 #: Occurrences of an anchor up to which its surroundings are sorted in one task.
-SORTED_PLACES = 20_000
+SORTED_PLACES = 5_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
