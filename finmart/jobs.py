@@ -12,7 +12,7 @@ under the session's warehouse folder (``finmart.warehouse.dir`` or
 from __future__ import annotations
 
 from finmart.plans import (analytics, audits, budget, closing, corrections, customers, ledger,
-                           package_history, refresh, revenue, warehouse)
+                           movements, package_history, refresh, revenue, warehouse)
 
 JOBS = {
     # revenue
@@ -86,5 +86,8 @@ JOBS = {
     "ledger_quarantine_reprocess": refresh.ledger_quarantine_reprocess_job,
     "warehouse_refresh": refresh.warehouse_refresh_job,
     "crm_reload": corrections.crm_reload_job,
+    "recurring_revenue_bridge": movements.recurring_revenue_bridge_job,
+    "delinquency_provision": movements.delinquency_provision_job,
+    "revenue_change_drivers": movements.revenue_change_drivers_job,
     "package_history": package_history.package_history_job,
 }

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from finmart import session as fs
 from finmart.errors import GateError
-from finmart.functions import (calendar_key, clean_text, contains_any_ci, normalise_tax_type,
-                               parse_day, tax_id_digits, tax_id_type)
+from finmart.functions import (calendar_key, clean_text, contains_any_ci, key_year,
+                               normalise_tax_type, parse_day, tax_id_digits, tax_id_type)
 from finmart.operators import lookups
 from finmart.operators.quality import outside_domain
 from finmart.plans.common import (LoadResult, city_crm_dimension, load_with_quarantine,
@@ -28,6 +29,7 @@ from finmart.plans.common import (LoadResult, city_crm_dimension, load_with_quar
 from finmart.plans.revenue import unmatched_top_keys
 from finmart.rules import ACTIVE_STATUS_COLUMNS, STATUS_COLUMNS, TAX_TYPES, CustomerRules
 from finmart.schemas import CUSTOMER_FACT_COLUMNS, CUSTOMER_FACT_KEYS, MONEY_SUM
+from finmart.sources import sinks
 from finmart.sources.tables import Tables
 
 DEFAULT_RULES = CustomerRules()
@@ -38,12 +40,12 @@ CLEAN_KEYS = ("data", "id_regional_imanager", "regional", "id_cidade_imanager",
 STATUS_FIELDS = tuple(c for _, c in STATUS_COLUMNS)
 
 
-def enriched_packages(t: Tables, day: _dt.date | None,
-                      rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+def flagged_packages(t: Tables, day: _dt.date | None,
+                     rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Packages of ``day`` (every day when None), repeats included, left-joined to contract,
-    city, region and customer, with house accounts and test cities removed."""
-    packages = t.pacotesdiarios.select("dataposicao", "idcontrato", "descricaosituacaocontrato",
-                                       "valorpacotedesconto")
+    city, region and customer; ``excluded`` marks house accounts and test cities."""
+    packages = t.pacotesdiarios.select("dataposicao", "idcontrato", "idpacote",
+                                       "descricaosituacaocontrato", "valorpacotedesconto")
     if day is not None:
         packages = packages.where(F.col("dataposicao") == F.lit(day))
     contracts = t.contratos.select(F.col("id").alias("id_contrato"),
@@ -66,10 +68,25 @@ def enriched_packages(t: Tables, day: _dt.date | None,
     j = packages.join(known, F.col("idcontrato") == F.col("id_contrato"), "left")
     excluded = (contains_any_ci(F.col("nome"), rules.excluded_name_patterns)
                 | contains_any_ci(F.col("cidade"), rules.excluded_city_patterns))
-    return (j.where(~excluded)
+    return (j.withColumn("excluded", excluded)
             .withColumn("tipo_documento", tax_id_type(F.col("cpf_cnpj"))))
 
 
+def enriched_packages(t: Tables, day: _dt.date | None,
+                      rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """Packages of ``day`` (every day when None), repeats included, with their contract, city,
+    region and customer; without house accounts and test cities."""
+    return flagged_packages(t, day, rules).where("NOT excluded").drop("excluded")
+
+
+def clean_packages(t: Tables, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """Packages of every day that count in the customer base, repeated rows once."""
+    once = t.replacing("pacotesdiarios", t.pacotesdiarios.distinct())
+    known = enriched_packages(once, None, rules).dropna(subset=[
+        "dataposicao", "descricaosituacaocontrato", *CLEAN_KEYS[1:]])
+    return exclude_pseudo(known, rules)
+
+
 def contract_value_sum(t: Tables, day: _dt.date | None = None,
                        rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Package value per day, region, city, contract, taxpayer type and status."""
@@ -123,11 +140,15 @@ def with_totals(df: DataFrame) -> DataFrame:
             .withColumn("total_clientes_ativos", active.cast("long")))
 
 
+def is_pseudo(rules: CustomerRules = DEFAULT_RULES) -> Column:
+    """Whether region or city is a pseudo entry, by exact raw text (null never is)."""
+    return (F.coalesce(F.col("regional").isin(*rules.excluded_regions), F.lit(False))
+            | F.coalesce(F.col("cidade").isin(*rules.excluded_cities), F.lit(False)))
+
+
 def exclude_pseudo(df: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
-    """Drop pseudo regions and cities by exact raw text (null never excluded)."""
-    bad = (F.coalesce(F.col("regional").isin(*rules.excluded_regions), F.lit(False))
-           | F.coalesce(F.col("cidade").isin(*rules.excluded_cities), F.lit(False)))
-    return df.where(~bad)
+    """Drop pseudo regions and cities."""
+    return df.where(~is_pseudo(rules))
 
 
 def customer_clean(t: Tables, day, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
@@ -201,48 +222,36 @@ def latest_day(t: Tables) -> _dt.date | None:
     return t.pacotesdiarios.agg(F.max("dataposicao")).first()[0]
 
 
-def stage_row_audit(spark: SparkSession, t: Tables, rules: CustomerRules = DEFAULT_RULES,
-                    loaded: DataFrame | None = None,
-                    quarantine: DataFrame | None = None) -> DataFrame:
-    """Rows per snapshot day at each stage of the customer job, zeros included."""
-    packages = t.pacotesdiarios.groupBy(F.col("dataposicao").alias("d")).agg(
-        F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("packages"))
-    extract = customer_extract(t, None, rules)
-    st = status_pivot(extract, rules)
-    kept = exclude_pseudo(st["pivoted"], rules)
-    if loaded is None or quarantine is None:
-        prepared = customer_prepared(t, None, rules)
-        ok = (F.col("id_tempo").isNotNull() & F.col("id_regional").isNotNull()
-              & F.col("id_cidade").isNotNull())
-        by_status = prepared.groupBy(F.col("data").alias("d")).agg(
-            F.count_if(ok).alias("loaded"), F.count_if(~ok).alias("quarantined"))
-        final = by_status.select("d", F.explode(F.array(
-            F.struct(F.lit("loaded").alias("stage"), F.col("loaded").alias("n")),
-            F.struct(F.lit("quarantined").alias("stage"), F.col("quarantined").alias("n"))
-        )).alias("s")).select("d", "s.n", "s.stage")
-    else:
-        final = (loaded.select(F.lit("loaded").alias("stage"), "data")
-                 .unionByName(quarantine.select(F.lit("quarantined").alias("stage"), "data"))
-                 .groupBy(F.col("data").alias("d"), "stage").agg(F.count(F.lit(1)).alias("n")))
-
-    def per_day(df, day_col, stage):
-        return (df.groupBy(F.col(day_col).alias("d")).agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("stage", F.lit(stage)))
-
-    counts = (packages
-              .unionByName(per_day(extract, "data_posicao", "extract"))
-              .unionByName(per_day(st["deduplicated"], "data_posicao", "deduplicated"))
-              .unionByName(per_day(st["keys_complete"], "data", "keys_complete"))
-              .unionByName(per_day(st["pivoted"], "data", "pivoted"))
-              .unionByName(per_day(kept, "data", "kept"))
-              .unionByName(final.select("d", "n", "stage")))
-    stages = ["packages", "extract", "deduplicated", "keys_complete", "pivoted", "kept",
-              "loaded", "quarantined"]
-    wide = counts.groupBy("d").agg(*[
-        F.coalesce(F.sum(F.when(F.col("stage") == s, F.col("n"))), F.lit(0)).cast("long")
-        .alias(s) for s in stages], F.sum(F.when(F.col("stage") == "packages", 1)).alias("p"))
-    wide = wide.where(F.col("p").isNotNull())
-    return wide.select(F.col("d").alias("dataposicao"), F.explode(F.array(*[
+def stage_row_audit(t: Tables, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """Rows per snapshot day at each stage of the customer job, zeros included.
+
+    Packages are read once. Their groups in the extract, then the groups of the pivot, then the
+    days each carry along the counts of the stages before."""
+    region_dim, city_dim = lookups.validate([region_crm_dimension(t), city_crm_dimension(t)])
+    clean_keys = ["dataposicao", *CLEAN_KEYS[1:]]
+    complete = F.lit(True)
+    for c in (*clean_keys, "descricaosituacaocontrato"):
+        complete = complete & F.col(c).isNotNull()
+    extract = flagged_packages(t, None, rules).groupBy(*clean_keys, "descricaosituacaocontrato", "excluded").agg(
+        F.count("*").alias("packages"))
+    groups = extract.groupBy(*clean_keys).agg(
+        F.sum("packages").alias("packages"), F.count_if(~F.col("excluded")).alias("extract"),
+        F.count_if(~F.col("excluded") & complete).alias("keys_complete"))
+    groups = lookups.lookup(groups, region_dim, [(F.col("id_regional_imanager"), "id_regional_imanager")],
+                            [F.col("id_regional")])
+    groups = lookups.lookup(groups, city_dim, [(F.col("id_cidade_imanager"), "id_cidade_imanager")],
+                            [F.col("id_cidade")])
+    pivoted = F.col("keys_complete") > 0
+    kept = pivoted & ~is_pseudo(rules)
+    keyed = (F.col("id_regional").isNotNull() & F.col("id_cidade").isNotNull()
+             & calendar_key(F.col("dataposicao"), rules.calendar).isNotNull())
+    stages = {"packages": F.sum("packages"), "extract": F.sum("extract"),
+              "deduplicated": F.sum("extract"),  # rows of an aggregation never repeat
+              "keys_complete": F.sum("keys_complete"), "pivoted": F.count_if(pivoted),
+              "kept": F.count_if(kept), "loaded": F.count_if(kept & keyed),
+              "quarantined": F.count_if(kept & ~keyed)}
+    days = groups.groupBy("dataposicao").agg(*[count.alias(stage) for stage, count in stages.items()])
+    return days.select("dataposicao", F.explode(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows")) for s in stages])).alias("s")
     ).select("dataposicao", "s.stage", "s.rows")
 
@@ -284,6 +293,18 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return updates.unionByName(kept.select(*updates.columns))
 
 
+def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> int:
+    """Merge rows into the fact at ``path``, partitioned by year and ``id_tempo``; updates win.
+
+    Only the days that ``updates`` has rows for are read and rewritten; all others keep their
+    files. Repeating the merge changes nothing. Returns the rows written."""
+    days = [r[0] for r in updates.select("id_tempo").distinct().collect()]
+    touched = spark.read.parquet(path).where(F.col("id_tempo").isin(days)).select(*updates.columns)
+    merged = merge_by_key(touched, updates, keys)
+    return sinks.write_counted(merged.withColumn("ano", key_year(F.col("id_tempo"))).repartition("id_tempo"),
+                               path, "overwrite", ["ano", "id_tempo"], dynamic=True)
+
+
 def tax_id_types(t: Tables) -> DataFrame:
     """Every CRM customer classified as person (CPF) or company (CNPJ) by tax-id digits."""
     digits = tax_id_digits(F.col("cpf_cnpj"))
@@ -478,7 +499,7 @@ def customer_unmatched_top_keys_job(spark: SparkSession, source_dir: str,
 
 def customer_stage_row_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per day through each stage of the customer job."""
-    return stage_row_audit(spark, Tables(spark, source_dir))
+    return stage_row_audit(Tables(spark, source_dir))
 
 
 def tax_type_domain_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,20 +527,15 @@ def customer_base_month_end_job(spark: SparkSession, source_dir: str) -> DataFra
 def fact_upsert_job(spark: SparkSession, source_dir: str, target_until: int = 20250210,
                     updates_from: str = "2025-02-05", updates_to: str = "2025-03-01"
                     ) -> DataFrame:
-    """Merge recomputed days into an existing customer-base fact and write it anew."""
-    from finmart import session as fs
-    from finmart.sources import sinks
-
-    t = Tables(spark, source_dir)
-    loaded = loadable_customers(t)
-    lo, hi = parse_day(updates_from), parse_day(updates_to)
-    lo_key, hi_key = int(lo.strftime("%Y%m%d")), int(hi.strftime("%Y%m%d"))
-    target = loaded.where(F.col("id_tempo") <= target_until)
-    updates = loaded.where((F.col("id_tempo") >= lo_key) & (F.col("id_tempo") <= hi_key))
-    merged = merge_by_key(target, updates, list(CUSTOMER_FACT_KEYS))
+    """Merge recomputed days into an existing customer-base fact; returns the merged table."""
+    loaded = loadable_customers(Tables(spark, source_dir)).persist()
+    first, last = (int(f"{parse_day(d):%Y%m%d}") for d in (updates_from, updates_to))
     path = fs.fresh_path(spark, "fato_clientes_merged")
-    sinks.write_counted(merged, path)
-    return sinks.read_back(spark, path, merged.schema)
+    target = loaded.where(F.col("id_tempo") <= target_until)
+    sinks.overwrite_periods(target.withColumn("ano", key_year(F.col("id_tempo"))), path, ["ano", "id_tempo"])
+    merge_into(spark, loaded.where(F.col("id_tempo").between(first, last)), path, list(CUSTOMER_FACT_KEYS))
+    loaded.unpersist()
+    return sinks.read_back(spark, path, loaded.schema).select(*loaded.columns)
 
 
 def customer_tax_id_types_job(spark: SparkSession, source_dir: str) -> DataFrame:

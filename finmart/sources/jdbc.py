@@ -35,40 +35,58 @@ class JdbcSource:
         return f"{self.schema}.{table}" if self.schema else table
 
 
-def read_table(spark: SparkSession, src: JdbcSource, table: str, where: str | None = None,
-               partition_column: str | None = None, lower: int | None = None,
-               upper: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """One table, optionally filtered in the database and read in parallel ranges."""
+#: Numeric column by whose ranges a large table is read in parallel.
+RANGE_COLUMNS = {"pacotesdiarios": "idcontrato", "docreceber": "id", "contratos": "id",
+                 "clientes": "codigocliente"}
+
+
+def read_options(src: JdbcSource, table: str, where: str | None = None,
+                 bounds: tuple[int, int] | None = None, num_partitions: int = 8) -> dict[str, str]:
+    """Options of Spark's JDBC reader for one table, filtered in the database.
+
+    With ``bounds``, the smallest and largest value of the table's range column, the rows come
+    in up to ``num_partitions`` ranges, read at the same time."""
     cols = ", ".join(SOURCES[table].fieldNames()) if table in SOURCES else "*"
-    query = f"(SELECT {cols} FROM {src.qualified(table)}"
-    query += f" WHERE {where}) t" if where else ") t"
-    reader = spark.read.format("jdbc").option("url", src.url).option("dbtable", query)
-    for k, v in src.properties.items():
-        reader = reader.option(k, v)
-    if partition_column and num_partitions and lower is not None and upper is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower)).option("upperBound", str(upper))
-                  .option("numPartitions", str(num_partitions)))
-    return reader.load()
+    condition = f" WHERE {where}" if where else ""
+    options = {"url": src.url, "dbtable": f"(SELECT {cols} FROM {src.qualified(table)}{condition}) t"}
+    if bounds is not None:
+        low, high = bounds
+        options |= {"partitionColumn": RANGE_COLUMNS[table], "lowerBound": str(low), "upperBound": str(high + 1),
+                    "numPartitions": str(max(1, min(num_partitions, high - low + 1)))}
+    return options | src.properties
+
+
+def bounds_query(src: JdbcSource, table: str, where: str | None = None) -> str:
+    """Query for the smallest and largest value of a table's range column."""
+    column = RANGE_COLUMNS[table]
+    condition = f" WHERE {where}" if where else ""
+    return f"SELECT min({column}) AS low, max({column}) AS high FROM {src.qualified(table)}{condition}"
+
+
+def read_table(spark: SparkSession, src: JdbcSource, table: str, where: str | None = None,
+               num_partitions: int = 8) -> DataFrame:
+    """One table, filtered in the database; large tables are read in parallel ranges."""
+    bounds = None
+    if table in RANGE_COLUMNS and num_partitions > 1:
+        row = (spark.read.format("jdbc").options(url=src.url, query=bounds_query(src, table, where), **src.properties)
+               .load().first())
+        bounds = None if row[0] is None else (int(row[0]), int(row[1]))
+    return spark.read.format("jdbc").options(**read_options(src, table, where, bounds, num_partitions)).load()
 
 
 def crm_tables(spark: SparkSession, src: JdbcSource, day: _dt.date | None = None,
                reference_date: _dt.date | None = None, num_partitions: int = 8) -> Tables:
     """The CRM tables as a ``Tables`` view: packages of ``day`` and bills of the month of
-    ``reference_date`` are filtered in the database; the small parents are read whole."""
-    overrides = {}
-    for name in ("contratos", "clientes", "cidade", "regional"):
-        overrides[name] = read_table(spark, src, name)
+    ``reference_date`` are filtered in the database."""
+    wanted: dict[str, str | None] = dict.fromkeys(("contratos", "clientes", "cidade", "regional"))
     if day is not None:
-        overrides["pacotesdiarios"] = read_table(
-            spark, src, "pacotesdiarios", f"dataposicao = DATE '{day.isoformat()}'")
+        wanted["pacotesdiarios"] = f"dataposicao = DATE '{day.isoformat()}'"
     if reference_date is not None:
         lo, hi = month_window(reference_date)
-        overrides["docreceber"] = read_table(
-            spark, src, "docreceber",
-            f"d_datafaturamento >= DATE '{lo.isoformat()}' "
-            f"AND d_datafaturamento < DATE '{hi.isoformat()}'")
-    return Tables(spark, "", overrides)
+        wanted["docreceber"] = (f"d_datafaturamento >= DATE '{lo.isoformat()}' "
+                                f"AND d_datafaturamento < DATE '{hi.isoformat()}'")
+    return Tables(spark, "", {name: read_table(spark, src, name, where, num_partitions)
+                              for name, where in wanted.items()})
 
 
 def append_jdbc(df: DataFrame, src: JdbcSource, table: str,
