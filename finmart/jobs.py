@@ -11,7 +11,7 @@ under the session's warehouse folder (``finmart.warehouse.dir`` or
 
 from __future__ import annotations
 
-from finmart.plans import (analytics, audits, budget, closing, corrections, customers, ledger,
+from finmart.plans import (accruals, analytics, audits, budget, closing, corrections, customers, ledger,
                            movements, package_history, refresh, revenue, warehouse)
 
 JOBS = {
@@ -89,5 +89,7 @@ JOBS = {
     "recurring_revenue_bridge": movements.recurring_revenue_bridge_job,
     "delinquency_provision": movements.delinquency_provision_job,
     "revenue_change_drivers": movements.revenue_change_drivers_job,
+    "late_posting_accrual": accruals.late_posting_accrual_job,
+    "regional_cost_allocation": accruals.regional_cost_allocation_job,
     "package_history": package_history.package_history_job,
 }
