@@ -292,18 +292,31 @@ def test_neighbours_match_all_pairs_on_small_tables(spark):
     assert got.where("query_id >= 400").count() == 0
 
 
-def test_text_probabilities_match_counts(docs, texts, empty):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_text_probabilities_match_a_plain_backoff_model(spark, docs, texts, empty, order):
+    """Copied texts and one of 9,000 words make long n-grams known; a row without an id is scored too."""
+    rows = texts | {None: "again and again"}
     learn = {i for i in texts if i % 3}
-    tokens = {i: [*WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t in texts.items()}
-    one = Counter(w for i in learn for w in tokens[i])
-    two = Counter(p for i in learn for p in zip([None, *tokens[i]], tokens[i], strict=False))
+    tokens = {i: [*WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t in rows.items()}
+    count = Counter((None, *tokens[i])[at - n + 1:at + 1]
+                    for i in learn for at in range(1, len(tokens[i]) + 1) for n in range(1, min(order, at + 1) + 1))
+    one = {g[0]: n for g, n in count.items() if len(g) == 1}
     total = sum(one.values())
-    for r in language_model.score_texts(docs, docs["doc_id"] % 3 != 0).collect():
+
+    def chance(history: tuple, word: str | None) -> float:
+        if not history:
+            return (max(one.get(word, 0) - 0.5, 0) + 0.25) / total
+        return (count[*history, word] + 20 * chance(history[1:], word)) / (count[history] + 20)
+
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(None, rows[None])], "doc_id long, text string"))
+    scored = language_model.score_texts(table, table["doc_id"] % 3 != 0, order).collect()
+    assert len(scored) == len(rows)
+    for r in scored:
         own = tokens[r.doc_id]
-        base = sum(np.log10((one[w] + 0.5) / (total + 0.5 * (len(one) + 1))) for w in own)
-        root = [(max(one[w] - 0.5, 0) + 0.25) / total for w in own]
-        score = sum(np.log10((two[u, w] + 20 * p) / (one[u] + 20)) for u, w, p in zip([None, *own], own, root, strict=False))
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(one[w] > 0 for w in own), total)
+        read = (None, *own)
+        score = sum(np.log10(chance(read[max(0, at - order + 1):at], read[at])) for at in range(1, len(read)))
+        base = sum(np.log10((one.get(w, 0) + 0.5) / (total + 0.5 * (len(one) + 1))) for w in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in one for w in own), total)
         assert (r.base_score, r.score) == (pytest.approx(base), pytest.approx(score))
     assert language_model.score_texts(empty, empty["doc_id"] > 0).count() == 0
 
