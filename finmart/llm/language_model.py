@@ -54,7 +54,7 @@ def encode_blocks(docs: DataFrame) -> DataFrame:
             found = words(*flat(batch.column("text")))
             held.append((batch.column("doc_id").fill_null(0).to_numpy(), flags(batch.column("doc_id").is_valid()), flags(batch.column("learn")),
                          np.diff(found.bounds) + 1, np.insert(found.key, found.bounds[1:], END)))
-            if sum(len(h[3]) for h in held) >= BLOCK_TOKENS:
+            if sum(len(h[-1]) for h in held) >= BLOCK_TOKENS:
                 yield closed()
                 held, block = [], block + 1
         if held:
