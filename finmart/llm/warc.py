@@ -33,6 +33,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: Bytes of records from which an archive's dictionary is trained, and its size.
 SAMPLE_BYTES, DICTIONARY_BYTES = 1 << 20, 32 << 10
 READ_BYTES = 1 << 20
+#: Stands for a missing page id, beyond all 64-bit ids.
+NO_PAGE = 1 << 64
 
 
 class ArchiveError(ValueError):
@@ -48,16 +50,18 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page_id: int) -> str:
-    return f"<{uuid.UUID(int=page_id % (1 << 64)).urn}>"
+def record_id(page_id: int | None) -> str:
+    return f"<{uuid.UUID(int=NO_PAGE if page_id is None else page_id % (1 << 64)).urn}>"
 
 
-def page_of(record: str) -> int:
+def page_of(record: str) -> int | None:
     number = uuid.UUID(record.strip("<>")).int
+    if number == NO_PAGE:
+        return None
     return number - (1 << 64) if number >= 1 << 63 else number
 
 
-def page_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One WARC record; ``refers_to`` makes it a revisit without the payload itself."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
@@ -171,16 +175,16 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes the one with the
     smallest id keeps the payload. A null html is an empty payload and a null url an empty
-    address. Rows with a repeated id each get a record. Further columns are ignored. A task
-    that runs again replaces its own archive as a whole; an empty task writes none.
+    address. Rows with a repeated id each get a record, as do rows without an id, which always
+    keep their payload. Further columns are ignored. A task that runs again replaces its own
+    archive as a whole; an empty task writes none.
     """
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"),
-                         F.coalesce("html", F.lit("")).alias("html"))
-    digests = pages.where(F.octet_length("html") >= min_revisit_bytes).select(
-        "page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
+                         F.coalesce("html", F.lit("")).alias("html")).withColumn(
+        "digest", F.sha1(F.col("html").cast("binary")))
+    digests = pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
-    later = digests.join(first.where("n > 1").drop("n"), "digest").where("page_id > refers_to").select(
-        "page_id", "refers_to").distinct()
+    later = digests.join(first.where("n > 1").drop("n"), "digest").where("page_id > refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (page_record(r["page_id"], r["url"], r["html"].encode(), r["refers_to"])
@@ -197,7 +201,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         fs.move(f"{name}.{task.taskAttemptId()}", name)
         yield pa.RecordBatch.from_pydict({"archive": [name.rpartition("/")[2]]})
 
-    return settle(pages.join(later, "page_id", "left").mapInArrow(write, "archive string"))
+    return settle(pages.join(later, ["page_id", "digest"], "left").drop("digest").mapInArrow(write, "archive string"))
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
@@ -219,7 +223,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, PAGE_ROW)
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
-    return archives.repartition("archive").mapInArrow(read, schema)
+    # a task for every archive: their names are too small for Spark to spread them by itself
+    return archives.repartition(max(1, archives.count())).mapInArrow(read, schema)
 
 
 def page_archive_job(spark: SparkSession, source_dir: str) -> DataFrame:

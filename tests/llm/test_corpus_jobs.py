@@ -203,6 +203,16 @@ def test_archives_return_every_page(spark, tmp_path):
     assert got[1].html == rows[0][2]
 
 
+def test_archives_keep_repeated_and_missing_ids(spark, tmp_path):
+    rows = [(1, "same"), (2, "same"), (2, "own"), (None, "same"), (None, "other")]  # made-up pages
+    pages = spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string")
+    for name, wanted in (("some", Counter([(1, "same", None), (2, None, 1), (2, "own", None), (None, "same", None), (None, "other", None)])),
+                         ("none", Counter())):
+        folder = f"file://{tmp_path}/{name}"
+        archives = warc.write_archives(pages if wanted else pages.limit(0), folder)
+        assert Counter((r.page_id, r.html, r.refers_to) for r in warc.read_archives(archives, folder).collect()) == wanted
+
+
 def test_damaged_archives_are_refused():
     out = io.BytesIO()
     warc.write_archive(out, [warc.page_record(i, "u", b"x" * i, None) for i in range(5)])
