@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from finmart import session as fs
 from finmart.errors import GateError
@@ -94,8 +93,14 @@ def refresh(spark: SparkSession, source_dir: str, root: str, release: str,
     return summary.withColumn("valor", F.col("valor").cast(MONEY_SUM))
 
 
-PENDING_SCHEMA = T.StructType([*SOURCES["lancamentos"].fields,
-                               T.StructField("tentativa", T.IntegerType())])
+_ATTEMPTS = "tentativa int, pasta string"
+
+
+def refused_rows(spark: SparkSession, pending_path: str) -> tuple[int, DataFrame]:
+    """Number of the last finished attempt below ``pending_path``, and the source rows it refused."""
+    last = (spark.read.schema(_ATTEMPTS).parquet(f"{pending_path}/_tentativas")
+            .agg(F.max(F.struct("tentativa", "pasta"))).first()[0])
+    return last["tentativa"], sinks.read_back(spark, last["pasta"], SOURCES["lancamentos"])
 
 
 def load_keeping_sources(spark: SparkSession, t: Tables, dims: ledger.LedgerDimensions,
@@ -103,26 +108,28 @@ def load_keeping_sources(spark: SparkSession, t: Tables, dims: ledger.LedgerDime
                          pending_path: str) -> DataFrame:
     """Load source rows of the ledger, and keep those refused as they came, for a later retry.
 
-    The outcome is written to a folder of its own first, since ``rows`` may come from the table
-    that is rewritten. The fact is partitioned by ``ano`` and ``lote``, the number of the attempt:
-    an attempt that is repeated after a failure replaces its own rows and loads none twice.
-    Returns every row that was not excluded, with its keys and the names of those missing."""
+    Every attempt writes its refused rows to a folder of its own below ``pending_path``; a row in
+    ``_tentativas``, written last, makes them the current ones. An attempt that stops before that
+    leaves the rows refused earlier in place. Its repetition has the same number, and as the fact
+    is partitioned by ``ano`` and ``lote``, the attempt, it replaces its own rows and loads none
+    twice. Returns every row that was not excluded, with its keys and the names of those missing."""
     source = F.struct(*SOURCES["lancamentos"].fieldNames())
     # the trace cleans the source columns, so the row as it came travels in one it passes on
     tr = ledger.trace(rows.withColumn("origem", source), dims, carry=("origem",))
     outcome = tr.where(~F.col("excluded")).select(*LEDGER_FACT_COLUMNS, "missing", "loadable",
                                                   "origem")
-    path = fs.fresh_path(spark, "ledger_attempt")
+    path = fs.fresh_path(spark, "ledger_attempt")  # resolved once for the three uses below
     sinks.write_counted(outcome, path)
     outcome = sinks.read_back(spark, path, outcome.schema)
-    lote = F.lit(attempt)
-    sinks.write_counted(
+    sinks.overwrite_periods(
         outcome.where("loadable").select(*LEDGER_FACT_COLUMNS,
                                          key_year(F.col("id_tempo")).alias("ano"),
-                                         lote.alias("lote")),
-        fact_path, "overwrite", ["ano", "lote"], dynamic=True)
-    sinks.write_counted(outcome.where("NOT loadable").select("origem.*", lote.alias("tentativa")),
-                        pending_path)
+                                         F.lit(attempt).alias("lote")),
+        fact_path, ["ano", "lote"], F.col("lote") == attempt)
+    folder = f"{pending_path}/tentativa_{attempt}"
+    sinks.write_counted(outcome.where("NOT loadable").select("origem.*"), folder)
+    spark.createDataFrame([(attempt, folder)], _ATTEMPTS).coalesce(1).write.mode("append").parquet(
+        f"{pending_path}/_tentativas")
     return outcome.select(*LEDGER_FACT_COLUMNS,
                           F.when(~F.col("loadable"), F.col("missing")).alias("missing"))
 
@@ -130,10 +137,9 @@ def load_keeping_sources(spark: SparkSession, t: Tables, dims: ledger.LedgerDime
 def retry_refused(spark: SparkSession, t: Tables, fact_path: str, pending_path: str) -> DataFrame:
     """Resolve the refused ledger rows again with the dimensions of ``t``; those that now have all
     keys move to the fact. Returns every row tried, ``missing`` being null for those moved."""
-    pending = sinks.read_back(spark, pending_path, PENDING_SCHEMA)
-    last = pending.agg(F.max("tentativa")).first()[0] or 0
-    return load_keeping_sources(spark, t, ledger.ledger_dimensions(t), pending.drop("tentativa"),
-                                last + 1, fact_path, pending_path)
+    last, pending = refused_rows(spark, pending_path)
+    return load_keeping_sources(spark, t, ledger.ledger_dimensions(t), pending, last + 1,
+                                fact_path, pending_path)
 
 
 # ---- jobs: (spark, source_dir) entry points ----

@@ -123,6 +123,32 @@ def test_retry_ends_where_a_load_from_scratch_does(spark, sf001, folder, tmp_pat
     scratch.unpersist()
 
 
+def test_a_retry_that_stops_loses_and_doubles_nothing(spark, sf0001, tmp_path, monkeypatch):
+    t = Tables(spark, sf0001)
+    fact_path, pending_path = str(tmp_path / "fact"), str(tmp_path / "pending")
+    refresh.load_keeping_sources(spark, t, ledger.ledger_dimensions(t), t.lancamentos, 0,
+                                 fact_path, pending_path)
+    before = _as_set(refresh.refused_rows(spark, pending_path)[1])
+    completed = t.replacing("dim_contabil", audits.dimension_member_upsert(t))
+    write = sinks.write_counted
+
+    def stopping(df, path, *args, **kwargs):
+        rows = write(df, path, *args, **kwargs)
+        if path.startswith(pending_path):
+            raise RuntimeError("stopped after writing the rows still refused")
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "write_counted", stopping)
+        with pytest.raises(RuntimeError):
+            refresh.retry_refused(spark, completed, fact_path, pending_path)
+    assert refresh.refused_rows(spark, pending_path)[0] == 0
+    assert _as_set(refresh.refused_rows(spark, pending_path)[1]) == before
+    refresh.retry_refused(spark, completed, fact_path, pending_path)
+    loaded = _as_set(spark.read.parquet(fact_path).select(*ledger.LEDGER_FACT_COLUMNS))
+    assert loaded == _as_set(ledger.fact_view(ledger.ledger_trace(completed)))
+
+
 def test_refresh_publishes_all_or_nothing(spark, sf0001, tmp_path):
     root = str(tmp_path)
     first = _as_set(refresh.refresh(spark, sf0001, root, f"{root}/first"))
