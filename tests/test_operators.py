@@ -34,6 +34,15 @@ def test_validate_refuses_repeated_keys(spark):
     assert d.rows == 3
 
 
+def test_only_dimensions_of_a_small_size_are_broadcast(spark, monkeypatch):
+    frame = spark.createDataFrame([(1, "x" * 1000), (2, None)], "k long, text string")
+    (d,) = lookups.validate([lookups.Dimension("d", frame, ("k",))])
+    assert d.size == 2 * (16 + 2 * 8) + 1000
+    assert d.side() is not d.frame
+    monkeypatch.setattr(lookups, "BROADCAST_MAX_BYTES", d.size - 1)
+    assert d.side() is d.frame
+
+
 def test_lookup_keeps_fact_rows(spark):
     fact = spark.createDataFrame([("A",), ("B",), (None,), ("A",)], "k string")
     dim = lookups.validate([lookups.Dimension(
