@@ -59,13 +59,15 @@ def flagged_packages(t: Tables, day: _dt.date | None,
     customers = t.clientes.select(F.col("cidade").alias("cli_cidade"),
                                   F.col("codigocliente").alias("cli_codigo"), "nome", "cpf_cnpj")
     # Contracts first get all that hangs on them, so the far larger package table is dealt out
-    # once, by contract, and packages without one do not meet under a null customer key.
+    # once, by contract, and packages without one do not meet under a null customer key. The hint
+    # keeps Spark from broadcasting them: snapshots repeat daily, so their files are tiny for
+    # their number of rows.
     known = (contracts
              .join(cities, F.col("ctr_cidade") == F.col("cid_codigo"), "left")
              .join(regions, F.col("reg_codigo") == F.col("codigo_regional"), "left")
              .join(customers, (F.col("cli_cidade") == F.col("ctr_cidade"))
                    & (F.col("cli_codigo") == F.col("codigodocliente")), "left"))
-    j = packages.join(known, F.col("idcontrato") == F.col("id_contrato"), "left")
+    j = packages.join(known.hint("merge"), F.col("idcontrato") == F.col("id_contrato"), "left")
     excluded = (contains_any_ci(F.col("nome"), rules.excluded_name_patterns)
                 | contains_any_ci(F.col("cidade"), rules.excluded_city_patterns))
     return (j.withColumn("excluded", excluded)

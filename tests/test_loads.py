@@ -57,3 +57,12 @@ def test_backfill_equals_single_days(spark, sf001):
     day = JOBS["customer_base_fact"](spark, sf001).collect()
     same_day = backfill.where(F.col("id_tempo") == 20250115).collect()
     assert Counter(map(tuple, day)) == Counter(map(tuple, same_day))
+
+
+def joins_packages_by_sorting(df) -> bool:
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return "SortMergeJoin [idcontrato" in plan and "BroadcastHashJoin [idcontrato" not in plan
+
+
+def test_trend_never_broadcasts_the_packages(spark, sf0001):
+    assert joins_packages_by_sorting(JOBS["customer_base_trend"](spark, sf0001))
