@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from finmart.jobs import JOBS
-from finmart.plans import revenue
+from finmart.plans import customers, revenue
 from finmart.sources.tables import Tables
 
 
@@ -66,3 +66,11 @@ def joins_packages_by_sorting(df) -> bool:
 
 def test_trend_never_broadcasts_the_packages(spark, sf0001):
     assert joins_packages_by_sorting(JOBS["customer_base_trend"](spark, sf0001))
+
+
+def test_upsert_never_broadcasts_the_packages(spark, sf0001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(customers, "merge_into",
+                        lambda spark, updates, *_: seen.append(joins_packages_by_sorting(updates)))
+    JOBS["fact_upsert"](spark, sf0001)
+    assert seen == [True]
