@@ -74,3 +74,7 @@ def test_upsert_never_broadcasts_the_packages(spark, sf0001, monkeypatch):
                         lambda spark, updates, *_: seen.append(joins_packages_by_sorting(updates)))
     JOBS["fact_upsert"](spark, sf0001)
     assert seen == [True]
+
+
+def test_unit_economics_never_broadcast_the_packages(spark, sf0001):
+    assert joins_packages_by_sorting(JOBS["region_unit_economics"](spark, sf0001))
