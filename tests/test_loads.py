@@ -78,3 +78,7 @@ def test_upsert_never_broadcasts_the_packages(spark, sf0001, monkeypatch):
 
 def test_unit_economics_never_broadcast_the_packages(spark, sf0001):
     assert joins_packages_by_sorting(JOBS["region_unit_economics"](spark, sf0001))
+
+
+def test_month_end_never_broadcasts_the_packages(spark, sf0001):
+    assert joins_packages_by_sorting(JOBS["customer_base_month_end"](spark, sf0001))
