@@ -10,7 +10,6 @@ their places up in the plan.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -69,10 +68,11 @@ class WordEncoder:
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int) -> DataFrame:
-    """Token pieces of at most ``length`` ids per document: place, size and checksum of its ids.
+    """Token pieces of at most ``length`` ids per document, with their place in it.
 
     Every text is encoded whole and closed with ``end_id``; a null or empty text is that id
-    alone. Repeated rows give their pieces each.
+    alone. ``ids`` holds a piece's ids as unsigned little-endian 32-bit numbers. Repeated rows
+    give their pieces each.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -80,19 +80,21 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: i
         encode = WordEncoder(tokenizer.value)
         for batch in slices(batches):
             ids, bounds = encode(*flat(batch.column("text")))
-            rows = []
-            for doc, a, b in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True):
-                own = np.append(ids[a:b], end_id).astype("<u4")
-                for piece, start in enumerate(range(0, len(own), length)):
-                    part = own[start:start + length]
-                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes())))
+            ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+            size = np.diff(bounds) + 1
+            pieces = -(-size // length)
+            doc = np.repeat(np.arange(len(size)), pieces)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * length
+            cuts = 4 * np.append((np.cumsum(size) - size)[doc] + start, len(ids))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start),
+                 pa.array(np.diff(cuts) // 4),
+                 pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids)])],
+                ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        tokenize, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def fill_patterns(bins: int, most: int) -> list[tuple[int, ...]]:
@@ -237,12 +239,21 @@ def place_pieces(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 1) -> DataFrame:
-    """Tokenize and pack whole documents; only texts longer than a sequence are cut."""
+    """Tokenize and pack whole documents; only texts longer than a sequence are cut.
+
+    Every piece comes with its token ids. They are left out while places are sought and joined
+    back by row, as documents may repeat.
+    """
     with open(tokenizer_file, encoding="utf-8") as f:
-        return place_pieces(settle(tokenize_pieces(docs, f.read(), length, end_id)), length)
+        pieces = tokenize_pieces(docs, f.read(), length, end_id)
+    pieces = settle(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    placed = place_pieces(pieces.drop("ids"), length)
+    return placed.join(pieces.select("_row", "ids").hint("merge"), "_row").drop("_row")
 
 
 def sequence_packing_job(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Place every document in a training sequence of 4,096 tokens."""
+    """Place every document in a training sequence of 4,096 tokens, with a checksum of its ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"), f"{folder}/word_bpe_49k.json")
+    with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as f:
+        pieces = tokenize_pieces(spark.read.parquet(f"{source_dir}/documents.parquet"), f.read(), 4096, 1)
+    return place_pieces(settle(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), 4096)

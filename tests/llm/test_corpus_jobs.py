@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import os
 import re
 import zlib
 from collections import Counter
@@ -250,8 +251,6 @@ def test_mixing_takes_odd_and_empty_tables(docs, empty):
 
 
 def test_packing_places_every_token_once(docs, texts, empty):
-    import os
-
     from tokenizers import Tokenizer
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -262,8 +261,8 @@ def test_packing_places_every_token_once(docs, texts, empty):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), 512)):
             part = ids[start:start + 512]
-            wanted[i, piece] = start, len(part), zlib.crc32(part.tobytes())
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == wanted
+            wanted[i, piece] = start, len(part), part.tobytes()
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids) for r in rows} == wanted
     at = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == at[r.sequence_id]
@@ -272,6 +271,14 @@ def test_packing_places_every_token_once(docs, texts, empty):
     assert packing.pack_documents(empty, file).count() == 0
 
 
+def test_packed_checksums_are_those_of_the_ids(spark, docs, tmp_path):
+    twice = docs.union(docs)
+    twice.write.parquet(f"{tmp_path}/documents.parquet")
+    found = packing.sequence_packing_job(spark, str(tmp_path)).select("doc_id", "piece", "length", "ids_crc32").collect()
+    packed = packing.pack_documents(twice, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+    assert Counter(map(tuple, found)) == Counter((r.doc_id, r.piece, len(r.ids) // 4, zlib.crc32(r.ids)) for r in packed)
+
+
 def test_plan_wastes_almost_nothing_on_many_documents():
     lengths = np.clip(np.random.default_rng(1).lognormal(6.5, 1.1, 100_000).astype(int), 1, 4096)
     counts = dict(enumerate(np.bincount(lengths).tolist()))
