@@ -5,6 +5,9 @@ differ in at most ``k`` elements. The element domain is dealt into groups of thr
 groups than half of ``k``; so in some group at most one element, and one part, differs, and
 enumerating the pairs of parts of every group gives a signature that both sets share. Sets
 that signatures bring together are then compared exactly.
+
+Tables of sets and documents grow with the corpus, so they are joined by sorting (the merge
+hints) and never broadcast: a driver would have to hold them.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from finmart.llm.scratch import settle
 from finmart.llm.text import Words, chain, flat, mix, pack, slices, unpack, words
 
 #: Signatures that one task sorts.
-OWNED_SIGNATURES = 1_500_000
+OWNED_SIGNATURES = 750_000
+#: Bytes of text whose signatures a task makes at once.
+SIGNED_BYTES = 2 << 20
 #: Sets that may share a signature before it counts as common.
 COMMON_SETS = 50
 #: Sets, and elements of sets, in a block; a task compares two blocks.
@@ -137,7 +142,7 @@ def shared_signatures(docs: DataFrame, n: int, percent: int, n_shingles: int) ->
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SIGNED_BYTES):
             keys, bounds = shingles(words(*flat(batch.column("text"))), n)
             sets = set_keys(keys, bounds)
             signature, entry, group, entries = signatures(keys, bounds, bands)
@@ -179,7 +184,7 @@ def drop_needless(shared: DataFrame) -> DataFrame:
     """
     common = F.when(F.col("n") > COMMON_SETS, F.col("part"))
     groups = shared.groupBy("set", "band").agg(F.count_distinct("part").alias("all"), F.count_distinct(common).alias("common"))
-    return shared.join(groups, ["set", "band"]).where(F.col("all") > F.col("spare")).where(
+    return shared.join(groups.hint("merge"), ["set", "band"]).where(F.col("all") > F.col("spare")).where(
         (F.col("n") <= COMMON_SETS) | (F.col("common") > F.col("spare"))).select("signature", "set")
 
 
@@ -215,7 +220,7 @@ def with_possible_partner(sets: DataFrame, percent: int, n_elements: int) -> Dat
 
     shared = sets.mapInArrow(send, "owner long, element binary, count binary, set binary").groupBy("owner").applyInArrow(
         match, "set long, shared long").groupBy("set").agg(F.sum("shared").alias("_shared"))
-    return sets.join(shared, "set").where(100 * F.col("_shared") >= percent * F.size("shingles")).drop("_shared")
+    return sets.join(shared.hint("merge"), "set").where(100 * F.col("_shared") >= percent * F.size("shingles")).drop("_shared")
 
 
 def overlaps(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -268,27 +273,29 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sets exactly and returns only as many links as it takes to connect them.
     """
     lowest = members.groupBy("signature").agg(F.min("set").alias("b"))
-    near = connected_components(members.join(lowest, "signature").select(F.col("set").alias("a"), "b"))
+    near = connected_components(members.join(lowest.hint("merge"), "signature").select(F.col("set").alias("a"), "b"))
     near = near.withColumnsRenamed({"node": "set", "component": "near"})
-    placed = settle(near.join(sets.select("set", F.size("shingles").alias("size")), "set"))
+    placed = settle(near.join(sets.select("set", F.size("shingles").alias("size")).hint("merge"), "set"))
     blocks = placed.groupBy("near").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_ELEMENTS)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    meetings = placed.join(blocks, "near").withColumn("block", block).withColumn("other", F.explode(others)).select(
+    meetings = placed.join(blocks.hint("merge"), "near").withColumn("block", block).withColumn("other", F.explode(others)).select(
         "set", "near", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         sizes = pc.list_value_length(rows.column("shingles")).to_numpy().astype(np.int64)
         both = overlaps(pc.list_flatten(rows.column("shingles")).to_numpy(), sizes)
-        linked = (100 + percent) * both.astype(np.int64) >= percent * (sizes[:, None] + sizes)
+        linked = np.zeros(both.shape, bool)
+        for i, row in enumerate(both):  # row by row, as wider numbers for the whole table take much memory
+            linked[i] = (100 + percent) * row.astype(np.int64) >= percent * (sizes[i] + sizes)
         links = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
         ids = rows.column("set").to_numpy()
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    return connected_components(meetings.join(sets, "set").select("near", "low", "high", "set", "shingles").groupBy(
+    return connected_components(meetings.join(sets.hint("merge"), "set").select("near", "low", "high", "set", "shingles").groupBy(
         "near", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
@@ -305,7 +312,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     of_doc = settle(shingle_sets(docs, n))
     total = of_doc.agg(F.sum("n_shingles")).first()[0] or 0
     members = settle(drop_needless(settle(shared_signatures(docs, n, percent, total))))
-    needed = of_doc.join(members.select("set").distinct(), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    needed = of_doc.join(members.select("set").distinct().hint("merge"), "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -314,22 +321,22 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
                 [pa.array(set_keys(keys, bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64)))],
                 ["set", "shingles"])
 
-    texts = docs.join(needed.select("doc_id"), "doc_id").mapInArrow(extract, "set long, shingles array<long>")
+    texts = docs.join(needed.select("doc_id").hint("merge"), "doc_id").mapInArrow(extract, "set long, shingles array<long>")
     sets, before = settle(texts), None
     while (left := sets.agg(F.count("*"), F.sum(F.size("shingles"))).first())[0] and (before is None or left[0] < 0.9 * before):
         sets, before = settle(with_possible_partner(sets, percent, left[1])), left[0]
-    members = members.join(sets.select("set"), "set").select("signature", "set")
+    members = members.join(sets.select("set").hint("merge"), "set").select("signature", "set")
     components = link_sets(members, sets, percent)
-    group = of_doc.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
+    group = of_doc.join(components.withColumnRenamed("node", "set").hint("merge"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
     lowest = group.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("low"))
-    return group.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"))
+    return group.join(lowest.hint("merge"), "component", "left").select("doc_id", "n_shingles", F.coalesce("low", "doc_id").alias("component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Documents without the near copies: the one with the smallest id of each group stays."""
     groups = near_copy_groups(docs, n, percent)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(*docs.columns)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge"), "doc_id").select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:

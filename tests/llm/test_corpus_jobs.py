@@ -25,6 +25,7 @@ from finmart.llm import (
     token_counts,
     warc,
 )
+from finmart.llm.scratch import settle
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYLLABLES = ["ba", "co", "di", "fu", "ge", "ha", "ki", "lo", "mü", "ne", "pa", "ro"]
@@ -362,3 +363,17 @@ def test_digest_of_kept_bytes():
     spans = [{"start": 1, "stop": 3}, {"start": 4, "stop": 5}]
     assert repeated_text.without_spans("abcdef", spans) == b"adf"
     assert hashlib.sha256(repeated_text.without_spans(None, [])).hexdigest().startswith("e3b0c442")
+
+
+def test_near_copies_broadcast_no_table(docs, monkeypatch):
+    plans = []
+
+    def note(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return settle(df)
+
+    monkeypatch.setattr(ngram_join, "settle", note)
+    monkeypatch.setattr(components, "settle", note)
+    note(ngram_join.keep_one_per_group(docs))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
