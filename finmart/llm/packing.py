@@ -71,8 +71,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: i
     """Token pieces of at most ``length`` ids per document, with their place in it.
 
     Every text is encoded whole and closed with ``end_id``; a null or empty text is that id
-    alone. ``ids`` holds a piece's ids as unsigned little-endian 32-bit numbers. Repeated rows
-    give their pieces each.
+    alone. ``ids`` holds a piece's ids as unsigned little-endian 32-bit numbers, ``ids_crc32`` their
+    checksum. Repeated rows give their pieces each.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -94,7 +94,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: i
                 ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        tokenize, "doc_id long, piece int, start long, length long, ids binary")
+        tokenize, "doc_id long, piece int, start long, length long, ids binary").withColumn("ids_crc32", F.crc32("ids"))
 
 
 def fill_patterns(bins: int, most: int) -> list[tuple[int, ...]]:
@@ -256,4 +256,4 @@ def sequence_packing_job(spark: SparkSession, source_dir: str, tokenizer_dir: st
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     with open(f"{folder}/word_bpe_49k.json", encoding="utf-8") as f:
         pieces = tokenize_pieces(spark.read.parquet(f"{source_dir}/documents.parquet"), f.read(), 4096, 1)
-    return place_pieces(settle(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), 4096)
+    return place_pieces(settle(pieces.drop("ids")), 4096)

@@ -262,8 +262,8 @@ def test_packing_places_every_token_once(docs, texts, empty):
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), 512)):
             part = ids[start:start + 512]
-            wanted[i, piece] = start, len(part), part.tobytes()
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids) for r in rows} == wanted
+            wanted[i, piece] = start, len(part), zlib.crc32(part.tobytes()), part.tobytes()
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32, r.ids) for r in rows} == wanted
     at = Counter()
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == at[r.sequence_id]
