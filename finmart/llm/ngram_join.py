@@ -6,8 +6,9 @@ groups than half of ``k``; so in some group at most one element, and one part, d
 enumerating the pairs of parts of every group gives a signature that both sets share. Sets
 that signatures bring together are then compared exactly.
 
-Tables of sets and documents grow with the corpus, so they are joined by sorting (the merge
-hints) and never broadcast: a driver would have to hold them.
+Tables of sets and documents grow with the corpus, so join hints keep them from being broadcast:
+a driver would have to hold them. Texts and shingles are not sorted for a join, which takes much
+memory, but looked up in a hash table of the narrow side.
 """
 
 from __future__ import annotations
@@ -220,7 +221,7 @@ def with_possible_partner(sets: DataFrame, percent: int, n_elements: int) -> Dat
 
     shared = sets.mapInArrow(send, "owner long, element binary, count binary, set binary").groupBy("owner").applyInArrow(
         match, "set long, shared long").groupBy("set").agg(F.sum("shared").alias("_shared"))
-    return sets.join(shared.hint("merge"), "set").where(100 * F.col("_shared") >= percent * F.size("shingles")).drop("_shared")
+    return sets.join(shared.hint("shuffle_hash"), "set").where(100 * F.col("_shared") >= percent * F.size("shingles")).drop("_shared")
 
 
 def overlaps(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -295,7 +296,7 @@ def link_sets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         ids = rows.column("set").to_numpy()
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    return connected_components(meetings.join(sets.hint("merge"), "set").select("near", "low", "high", "set", "shingles").groupBy(
+    return connected_components(meetings.hint("shuffle_hash").join(sets, "set").select("near", "low", "high", "set", "shingles").groupBy(
         "near", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
@@ -321,7 +322,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
                 [pa.array(set_keys(keys, bounds)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64)))],
                 ["set", "shingles"])
 
-    texts = docs.join(needed.select("doc_id").hint("merge"), "doc_id").mapInArrow(extract, "set long, shingles array<long>")
+    texts = docs.join(needed.select("doc_id").hint("shuffle_hash"), "doc_id").mapInArrow(extract, "set long, shingles array<long>")
     sets, before = settle(texts), None
     while (left := sets.agg(F.count("*"), F.sum(F.size("shingles"))).first())[0] and (before is None or left[0] < 0.9 * before):
         sets, before = settle(with_possible_partner(sets, percent, left[1])), left[0]
@@ -336,7 +337,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Documents without the near copies: the one with the smallest id of each group stays."""
     groups = near_copy_groups(docs, n, percent)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct().hint("merge"), "doc_id").select(*docs.columns)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct().hint("shuffle_hash"), "doc_id").select(*docs.columns)
 
 
 def near_copies_job(spark: SparkSession, source_dir: str) -> DataFrame:
