@@ -189,39 +189,16 @@ def drop_needless(shared: DataFrame) -> DataFrame:
         (F.col("n") <= COMMON_SETS) | (F.col("common") > F.col("spare"))).select("signature", "set")
 
 
-def with_possible_partner(sets: DataFrame, percent: int, n_elements: int) -> DataFrame:
+def with_possible_partner(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that have at least ``percent`` of their shingles in common with the others.
 
     A set with more shingles of its own cannot reach that similarity with any other.
     """
-    owners = 1 + n_elements // (2 * OWNED_SIGNATURES)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
-            column = batch.column("shingles")
-            element = column.flatten().to_numpy().view(np.uint64)
-            entry = np.repeat(np.arange(batch.num_rows), column.value_lengths().to_numpy())
-            owner = (element % np.uint64(owners)).astype(np.int64)
-            order = np.lexsort((entry, owner))
-            cut = np.searchsorted(owner[order], np.arange(owners + 1))
-            for i in np.flatnonzero(np.diff(cut)):
-                own = order[cut[i]:cut[i + 1]]
-                used, count = np.unique(entry[own], return_counts=True)
-                yield pa.RecordBatch.from_pydict({
-                    "owner": [int(i)], "element": [element[own].tobytes()], "count": [pack(count.astype(np.int32))],
-                    "set": [batch.column("set").to_numpy()[used].tobytes()]})
-
-    def match(parts: pa.Table) -> pa.Table:
-        rows = parts.to_pydict()
-        element = np.frombuffer(b"".join(rows["element"]), np.uint64)
-        count = np.concatenate([unpack(x, np.int32) for x in rows["count"]])
-        _, place, often = np.unique(element, return_inverse=True, return_counts=True)
-        shared = np.add.reduceat((often[place] > 1).astype(np.int64), np.cumsum(count) - count)
-        return pa.table({"set": np.frombuffer(b"".join(rows["set"]), np.int64), "shared": shared})
-
-    shared = sets.mapInArrow(send, "owner long, element binary, count binary, set binary").groupBy("owner").applyInArrow(
-        match, "set long, shared long").groupBy("set").agg(F.sum("shared").alias("_shared"))
-    return sets.join(shared.hint("shuffle_hash"), "set").where(100 * F.col("_shared") >= percent * F.size("shingles")).drop("_shared")
+    holders = sets.select("set", F.explode("shingles").alias("element")).groupBy("element").agg(
+        F.count("*").alias("n"), F.min("set").alias("set"))
+    own = holders.where("n = 1").groupBy("set").agg(F.count("*").alias("own"))
+    shared = F.size("shingles") - F.coalesce("own", F.lit(0))
+    return sets.join(own.hint("shuffle_hash"), "set", "left").where(100 * shared >= percent * F.size("shingles")).drop("own")
 
 
 def overlaps(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -324,8 +301,8 @@ def near_copy_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     texts = docs.join(needed.select("doc_id").hint("shuffle_hash"), "doc_id").mapInArrow(extract, "set long, shingles array<long>")
     sets, before = settle(texts), None
-    while (left := sets.agg(F.count("*"), F.sum(F.size("shingles"))).first())[0] and (before is None or left[0] < 0.9 * before):
-        sets, before = settle(with_possible_partner(sets, percent, left[1])), left[0]
+    while (left := sets.count()) and (before is None or left < 0.9 * before):
+        sets, before = settle(with_possible_partner(sets, percent)), left
     members = members.join(sets.select("set").hint("merge"), "set").select("signature", "set")
     components = link_sets(members, sets, percent)
     group = of_doc.join(components.withColumnRenamed("node", "set").hint("merge"), "set", "left").withColumn(

@@ -160,6 +160,15 @@ def test_blocks_of_variants_are_linked_as_all_pairs(spark, monkeypatch):
     assert got == group
 
 
+def test_sets_mostly_of_own_shingles_have_no_partner(spark):
+    made = {1: range(10), 2: range(2, 12), 3: range(3, 103), 4: range(200, 210)}
+    sets = spark.createDataFrame([(i, list(e)) for i, e in made.items()], "set long, shingles array<long>")
+    kept = ngram_join.with_possible_partner(sets, 80)
+    assert {r.set: r.shingles for r in kept.collect()} == {i: list(made[i]) for i in (1, 2)}
+    # a task for every range of shingles would return a row for every set, so rows would grow with the square
+    assert "FlatMapGroupsInArrow" not in kept._jdf.queryExecution().toString()
+
+
 def test_overlaps_match_set_intersections(monkeypatch):
     monkeypatch.setattr(ngram_join, "RARE_SETS", 4)
     monkeypatch.setattr(ngram_join, "PRODUCT_COLUMNS", 7)
