@@ -199,6 +199,30 @@ def test_repeated_passages_match_all_strings(docs, texts, empty, sorted_places):
     assert repeated_text.remove_repeats(empty).columns == empty.columns
 
 
+def test_common_phrase_is_no_anchor(spark, monkeypatch):
+    """Texts that share only a phrase are told apart without counting each of their strings."""
+    rng = np.random.default_rng(5)
+    phrase = prose(rng, 20)
+    made = [" ".join(f"{prose(rng, 4)} {phrase}" for _ in range(20)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    places = repeated_text.find_anchors(docs.withColumnRenamed("doc_id", "doc"), 400)
+    assert places.groupBy("anchor").count().where("count > 20").count() > 0
+    counted, count = [], repeated_text.counted_spans
+    monkeypatch.setattr(repeated_text, "counted_spans", lambda around, length: counted.append(around.count()) or count(around, length))
+    marked = repeated_text.with_repeated_spans(docs, 400, 20)
+    assert counted == [0]
+    assert not any(r.spans for r in marked.collect())
+
+
+def test_equal_surroundings_are_counted_once(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(repeated_text, "settle", lambda df: (kept := settle(df), "digest" in df.columns and counted.append(kept.count()))[0])
+    docs = spark.createDataFrame([(i, "again and " * 300) for i in range(3)], "doc_id long, text string")
+    marked = repeated_text.with_repeated_spans(docs, 400, 20)
+    assert [[(s.start, s.stop) for s in r.spans] for r in marked.collect()] == [[(0, 3000)]] * 3
+    assert len(counted) == 1 and counted[0] < 100  # of 7,803 strings
+
+
 def test_archives_return_every_page(spark, tmp_path):
     # made-up pages: copies, an empty and a missing payload, an address with spaces
     rows = [(1, "http://a.example/ x", "<p>ä</p>" * 50), (2, None, "<p>ä</p>" * 50), (3, "u", ""), (4, "u", None), (5, "u", "other"),
