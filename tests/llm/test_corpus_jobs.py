@@ -223,6 +223,19 @@ def test_equal_surroundings_are_counted_once(spark, monkeypatch):
     assert len(counted) == 1 and counted[0] < 100  # of 7,803 strings
 
 
+def test_one_place_stands_for_equal_surroundings(spark):
+    """A text that repeats a few words has an anchor in each repetition, all with equal surroundings."""
+    rng = np.random.default_rng(6)
+    single = prose(rng, 200)
+    rows = [(i, "again and " * 300 + f"{i:02}") for i in range(30)] + [(50, single), (50, single)]  # one row came twice
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    places = repeated_text.find_anchors(docs.withColumnRenamed("doc_id", "doc"), 400).where("anchor is not null and doc < 50")
+    assert places.count() < 200  # of some 8,000
+    marked = repeated_text.with_repeated_spans(docs, 400)
+    assert {(r.doc_id, *((s.start, s.stop) for s in r.spans)) for r in marked.collect()} == {
+        *((i, (0, 3001)) for i in range(30)), (50,)}  # the first digit repeats too
+
+
 def test_archives_return_every_page(spark, tmp_path):
     # made-up pages: copies, an empty and a missing payload, an address with spaces
     rows = [(1, "http://a.example/ x", "<p>ä</p>" * 50), (2, None, "<p>ä</p>" * 50), (3, "u", ""), (4, "u", None), (5, "u", "other"),
