@@ -64,3 +64,12 @@ def test_each_element_of_a_sheet_is_looked_at_once(monkeypatch):
     rows = list(sheet_rows(workbook('<row r="1"><c r="A1" t="s"><v>0</v></c></row>' + cells, ["a"])))
     assert rows == [(n, {"a": str(n)}) for n in range(2, 102)]
     assert len(seen) < 101 * 3 + 10
+
+
+def test_numbers_may_have_any_white_space_around(spark):
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    table = spark.createDataFrame([(f"{c}{i}{c}\n", f"{i}{c}{i}") for i, c in enumerate(spaces)], "a string, b string")
+    typed = infer_numeric_columns(table)
+    assert dict(typed.dtypes) == {"a": "bigint", "b": "string"}
+    assert sorted(r.a for r in typed.collect()) == list(range(len(spaces)))
+    assert "regexp_replace" not in typed._jdf.queryExecution().toString()  # slow on large tables
