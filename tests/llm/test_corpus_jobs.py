@@ -6,10 +6,13 @@ import hashlib
 import io
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from finmart.llm import (
@@ -236,6 +239,17 @@ def test_one_place_stands_for_equal_surroundings(spark):
         *((i, (0, 3001)) for i in range(30)), (50,)}  # the first digit repeats too
 
 
+def test_finding_anchors_takes_little_memory():
+    rng = np.random.default_rng(7)
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(400)), "text": [prose(rng, 1200) for _ in range(400)]})
+    docs = SimpleNamespace(mapInArrow=lambda find, schema: find([batch]))
+    tracemalloc.start()
+    assert sum(part.num_rows for part in repeated_text.find_anchors(docs, 400)) > 400
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10 * batch.nbytes
+
+
 def test_archives_return_every_page(spark, tmp_path):
     # made-up pages: copies, an empty and a missing payload, an address with spaces
     rows = [(1, "http://a.example/ x", "<p>ä</p>" * 50), (2, None, "<p>ä</p>" * 50), (3, "u", ""), (4, "u", None), (5, "u", "other"),
